@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from apura.functions.exact import exact_ratio, percent_of
 
 
-def reference(a: int, b: int, scale: int) -> Decimal:
+def expected_ratio(a: int, b: int, scale: int) -> Decimal:
     q = Decimal(a) / Decimal(b)
     return q.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
 
@@ -21,10 +21,10 @@ def test_ratio_matches_decimal_rounding(spark):
         percent_of("a", "b").alias("p"),
     ).collect()
     for r in out:
-        assert r.r0 == reference(r.a, r.b, 0)
-        assert r.r1 == reference(r.a, r.b, 1)
-        assert r.r2 == reference(r.a, r.b, 2)
-        assert r.p == reference(100 * r.a, r.b, 2)
+        assert r.r0 == expected_ratio(r.a, r.b, 0)
+        assert r.r1 == expected_ratio(r.a, r.b, 1)
+        assert r.r2 == expected_ratio(r.a, r.b, 2)
+        assert r.p == expected_ratio(100 * r.a, r.b, 2)
 
 
 def test_share_of_201_in_20000_rounds_up(spark):
