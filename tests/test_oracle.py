@@ -1,7 +1,9 @@
-"""The election models against their DuckDB statements over the sf0.01 tables."""
+"""The jobs against their DuckDB statements over the sf0.01 tables."""
 
 import pytest
 
+from apura.plans import analysis_sql as A
+from apura.plans import audit, contests, runs
 from apura.plans import election as E
 from apura.plans import election_sql as Q
 from conftest import data_dir, duckdb_rows, spark_rows
@@ -15,6 +17,16 @@ CASES = [
     ("top_national_candidates", E.top_national_candidates_at, Q.TOP_NATIONAL_CANDIDATES_SQL),
     ("president_by_state", E.president_by_state_at, Q.PRESIDENT_BY_STATE_SQL),
     ("municipalities_won", E.municipalities_won_at, Q.MUNICIPALITIES_WON_SQL),
+    ("vote_type_breakdown", contests.vote_type_breakdown_at, A.VOTE_TYPE_BREAKDOWN_SQL),
+    ("zone_results", contests.zone_results_at, A.ZONE_RESULTS_SQL),
+    ("contest_summary", contests.contest_summary_at, A.CONTEST_SUMMARY_SQL),
+    ("exact_duplicate_rows", audit.exact_duplicate_rows_at, A.EXACT_DUPLICATE_ROWS_SQL),
+    ("repeated_loads", audit.repeated_loads_at, A.REPEATED_LOADS_SQL),
+    ("municipality_freshness", audit.municipality_freshness_at, A.MUNICIPALITY_FRESHNESS_SQL),
+    ("staging_rejects", audit.staging_rejects_at, A.STAGING_REJECTS_SQL),
+    ("task_durations", runs.task_durations_at, A.TASK_DURATIONS_SQL),
+    ("daily_runs", runs.daily_runs_at, A.DAILY_RUNS_SQL),
+    ("run_retries", runs.run_retries_at, A.RUN_RETRIES_SQL),
 ]
 
 
@@ -22,6 +34,6 @@ CASES = [
 def test_matches_duckdb(spark, name, job, sql):
     base = data_dir("sf0.01")
     ours = spark_rows(job(spark, base), skip=("updated_at",))
-    theirs = duckdb_rows(sql, base, ["raw_votes"], skip=("updated_at",))
+    theirs = duckdb_rows(sql, base, ["raw_votes", "execution_log"], skip=("updated_at",))
     assert len(ours) == len(theirs)
     assert ours == theirs
