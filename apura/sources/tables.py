@@ -7,6 +7,7 @@ namespace under the session's warehouse, replaced in full on every build.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,20 +82,30 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
 
 
 def shared_scratch(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the session's checkpoint directory (shared storage on a cluster).
+    """A fresh folder under the session's checkpoint directory, removed when the driver's JVM ends.
 
-    The checkpoint directory is read from the session; when none is set, one is
-    placed under the warehouse directory, which is shared storage as well.
+    Executors of a cluster only share what ``spark.checkpoint.dir`` names, so a
+    session on a cluster without it is refused. On a local master a temporary
+    folder of this machine serves.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage so later stages do not recompute it."""
-    shared_scratch(df.sparkSession, "ensure")
-    return df.checkpoint(eager=True)
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="apura-"))
+    folder = f"{sc.getCheckpointDir().rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once to shared storage and read it back, so that nothing before it is computed again.
+
+    The copy outlives lost executors, and is compressed and read by column.
+    """
+    folder = f"{shared_scratch(df.sparkSession, label)}/data"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
