@@ -13,6 +13,7 @@ vector has, and a link to the smallest vector it is similar to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,25 @@ from apura.llm.vectors import as_matrix, usable
 from apura.sources.tables import cut_lineage, read_table
 
 COSINE = 0.93
-TABLES = 16
-BITS = 10
+MISSED = 0.01
+BUCKET = 16
 SAMPLE = 5000
 PIECE = 1024
 
 
+def code_shape(vectors: int, labels: int) -> tuple[int, int]:
+    """Number of strings and bits of each, for so many vectors of so many labels.
+
+    Strings are as long as leaves about BUCKET vectors in a bucket, so the work
+    grows with the vectors and not with their square. There are as many strings as
+    it takes to miss at most MISSED of the pairs at the limit, which differ in each
+    bit with the probability of their angle over 180 degrees.
+    """
+    bits = max(6, math.ceil(math.log2(max(1, vectors / max(1, labels) / BUCKET))))
+    agree = (1 - math.acos(COSINE) / math.pi) ** bits
+    return math.ceil(math.log(MISSED) / math.log(1 - agree)), bits
+
+
 def learn_rotations(sample: np.ndarray, bits: int, seed: int = 3, rounds: int = 30) -> np.ndarray:
     """``bits`` directions whose signs are the code of a vector, from one or more rotations of the sample's space.
 
@@ -47,10 +61,10 @@ def learn_rotations(sample: np.ndarray, bits: int, seed: int = 3, rounds: int =
     return np.concatenate(found, 1)[:, :bits]
 
 
-def strings(unit: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+def strings(unit: np.ndarray, rotation: np.ndarray, bits: int) -> np.ndarray:
     """For each vector the value of its code's strings, one for each table."""
-    signs = (unit @ rotation > 0).reshape(len(unit), TABLES, BITS)
-    return signs @ (1 << np.arange(BITS))
+    signs = (unit @ rotation > 0).reshape(len(unit), -1, bits)
+    return signs @ (1 << np.arange(bits))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -59,11 +73,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(1, keepdims=True))
 
 
-def compared(one: pa.Table, two: pa.Table | None, table: int, width: int, rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
+def compared(one: pa.Table, two: pa.Table | None, table: int, width: int, rotation: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Links between the rows of two pieces of a bucket, or within one: counts and links to the smallest."""
     sides = [one, one if two is None else two]
     units = [unit_rows(as_matrix(t["embedding"], width)) for t in sides]
-    codes = [strings(u, rotation) for u in units]
+    codes = [strings(u, rotation, bits) for u in units]
     near = units[0] @ units[1].T >= COSINE
     if two is None:
         np.fill_diagonal(near, False)
@@ -93,14 +107,15 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     rows = cut_lineage(rows.withColumn("node", F.when(fit, F.xxhash64("label", "embedding"))), "vectors")
     distinct = rows.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("n"))
     distinct = cut_lineage(distinct, "distinct")
-    width = distinct.agg(F.max(F.size("embedding"))).first()[0] or 1
+    width, vectors_n, labels_n = distinct.agg(F.max(F.size("embedding")), F.count(F.lit(1)), F.countDistinct("label")).first()
+    width, (tables, bits) = width or 1, code_shape(vectors_n, labels_n)
     # The rotation is fitted on a bounded sample; every vector is coded.
     sample = as_matrix(distinct.orderBy("node").limit(SAMPLE).select("embedding").toArrow()["embedding"], width)
-    rotation = learn_rotations(unit_rows(sample), TABLES * BITS)
+    rotation = learn_rotations(unit_rows(sample), tables * bits)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = strings(unit_rows(as_matrix(batch.column("embedding"), width)), rotation)
+            found = strings(unit_rows(as_matrix(batch.column("embedding"), width)), rotation, bits)
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("label"), pa.array(found.tolist(), pa.list_(pa.int32()))], names=["node", "label", "codes"])
 
     kind = distinct.schema["label"].dataType.simpleString()
@@ -117,7 +132,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         at, x, y = keys[1].as_py(), keys[3].as_py(), keys[4].as_py()
         piece = table["piece"].to_numpy()
         one, two = table.filter(pa.array(piece == x)), None if x == y else table.filter(pa.array(piece == y))
-        found = [] if two is not None and not (len(one) and len(two)) else list(compared(one, two, at, width, rotation))
+        found = [] if two is not None and not (len(one) and len(two)) else list(compared(one, two, at, width, rotation, bits))
         return pa.Table.from_batches(found, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())]))
 
     links = cut_lineage(meeting.groupBy("label", "table", "code", "x", "y").applyInArrow(compare, "a long, b long, links long"), "links")
