@@ -7,7 +7,7 @@ offices of a general election.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,7 +71,3 @@ def office_name(code: Column, labels: Mapping[int, str] = DEFAULT_OFFICE_LABELS)
 def normalized_status(c: Column) -> Column:
     """Run-log status without outer white space, lower-cased; NULL stays NULL."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
-def in_list(c: Column, values: Iterable) -> Column:
-    return c.isin(list(values))

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz`` value, read as wall-clock UTC."""
-    return F.unix_micros(F.to_utc_timestamp(ts.cast("timestamp_ntz").cast("timestamp"), F.current_timezone()))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds with microseconds as the fraction; NULL if either is NULL."""
     delta = F.timestamp_diff("MICROSECOND", start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))

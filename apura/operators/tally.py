@@ -47,27 +47,17 @@ def winner_flag(rank_col: str, type_col: str) -> Column:
     return F.coalesce((F.col(rank_col) == 1) & (F.col(type_col) == NOMINAL), F.lit(False))
 
 
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = 2_000_000,
-) -> DataFrame:
+def join_null_safe(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``small`` (keyed by ``keys``, NULL equal to NULL) onto ``big``.
 
-    ``small`` is counted first; it is broadcast only when it has at most
-    ``broadcast_rows`` rows. Beyond that the join shuffles both sides, and
-    adaptive execution splits skewed key partitions.
+    Adaptive execution broadcasts ``small`` if its size in bytes allows, and
+    splits skewed keys otherwise.
     """
     renamed = small
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    if small.count() <= broadcast_rows:
-        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = term if cond is None else cond & term
-    joined = big.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in keys])
+    return big.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apura.plans.build import build_models
 from apura.plans.election import FACT_COLUMNS, MUNICIPALITY_COLUMNS, NATIONAL_COLUMNS, STAGED_COLUMNS, STATE_COLUMNS
-from apura.sources.tables import RUN_LOG_SCHEMA, RUN_LOG_TABLE, read_raw_votes
+from apura.sources.tables import RUN_LOG_SCHEMA, RUN_LOG_TABLE, read_raw_votes, replace_table, stored_table
 
 # Column descriptions shared by several tables.
 COLUMN_TEXT = {
@@ -87,6 +87,6 @@ def describe_tables(spark: SparkSession) -> DataFrame:
 def table_descriptions_at(spark: SparkSession, base: str) -> DataFrame:
     """Build the model tables from the raw votes, make sure the run log exists, and describe them all."""
     build_models(read_raw_votes(spark, base))
-    if not spark.catalog.tableExists(RUN_LOG_TABLE):
-        spark.createDataFrame([], RUN_LOG_SCHEMA).write.format("parquet").saveAsTable(RUN_LOG_TABLE)
+    if stored_table(spark, RUN_LOG_TABLE) is None:
+        replace_table(spark.createDataFrame([], RUN_LOG_SCHEMA), RUN_LOG_TABLE)
     return describe_tables(spark)

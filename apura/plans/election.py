@@ -26,7 +26,7 @@ from apura.functions.labels import (
     vote_type,
 )
 from apura.operators.ranking import rank_rows
-from apura.operators.tally import asc_last, join_bounded, share_and_rank, winner_flag
+from apura.operators.tally import asc_last, join_null_safe, share_and_rank, winner_flag
 from apura.sources.tables import read_raw_votes
 
 STAGED_COLUMNS = [
@@ -123,7 +123,7 @@ def vote_fact(staged: DataFrame, as_of=None, num_partitions: int | None = None)
     """
     base = fact_base(staged, as_of)
     totals = base.groupBy(*FACT_CONTEST).agg(F.sum("quantidade_votos").alias("_contest_total"))
-    with_total = join_bounded(base, totals, FACT_CONTEST)
+    with_total = join_null_safe(base, totals, FACT_CONTEST)
     with_share = with_total.withColumn(
         "percentual_votos_municipio", percent_of(F.col("quantidade_votos"), F.col("_contest_total"))
     ).drop("_contest_total")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from apura.functions.labels import normalized_status
 from apura.functions.timing import seconds_between
-from apura.sources.tables import RUN_LOG_SCHEMA, cut_lineage, ensure_namespace, read_run_log, replace_table
+from apura.sources.tables import RUN_LOG_SCHEMA, append_table, cut_lineage, read_run_log, replace_table
 
 RUN_LOG_COLUMNS = RUN_LOG_SCHEMA.fieldNames()
 # Column widths of the run log table.
@@ -158,12 +158,12 @@ def error_signatures(log: DataFrame) -> DataFrame:
     )
 
 
-def new_run_events(log: DataFrame, events: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def new_run_events(events: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Rows to append to the log for ``events``: fresh ids, the append time, default times.
 
     ``events`` has dag_id, task_id and status and may have records_processed,
-    error_message, start_time and end_time. Ids continue after the largest id
-    in ``log``. Over-wide dag_id, task_id or status fails the whole batch.
+    error_message, start_time and end_time. Ids are random 63-bit numbers, so
+    writers at the same time don't get the same ones. Over-wide dag_id, task_id or status fails the whole batch.
     """
     for c in ("records_processed", "error_message", "start_time", "end_time"):
         if c not in events.columns:
@@ -175,11 +175,9 @@ def new_run_events(log: DataFrame, events: DataFrame, now: dt.datetime | None =
     if too_wide.limit(1).count() > 0:
         raise ValueError("run log batch rejected: dag_id, task_id or status is longer than its column")
     stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
-    start = F.max("id").alias("_max")
-    top = log.agg(start).first()["_max"] or 0
-    numbered = events.withColumn("_seq", F.monotonically_increasing_id())
-    return numbered.select(
-        (F.lit(top) + F.lit(1) + F.col("_seq")).cast("long").alias("id"),
+    number = F.xxhash64("dag_id", "task_id", stamp, F.uuid())
+    return events.select(
+        F.shiftrightunsigned(number, 1).alias("id"),
         F.col("dag_id").cast("string"),
         F.col("task_id").cast("string"),
         stamp.alias("execution_date"),
@@ -193,15 +191,9 @@ def new_run_events(log: DataFrame, events: DataFrame, now: dt.datetime | None =
 
 def append_run_events(spark, table: str, events: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Append ``events`` to the run log table ``table`` (created if absent); return the new rows."""
-    if "." in table:
-        ensure_namespace(spark, table.split(".", 1)[0])
-    if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], RUN_LOG_SCHEMA).write.format("parquet").saveAsTable(table)
-    log = spark.table(table)
-    rows = new_run_events(log, events, now)
-    written_from = log.agg(F.max("id").alias("m")).first()["m"] or 0
-    rows.write.mode("append").format("parquet").saveAsTable(table)
-    return spark.table(table).where(F.col("id") > F.lit(written_from))
+    rows = cut_lineage(new_run_events(events, now), "run-events")
+    append_table(rows, table)
+    return rows
 
 
 # Jobs over an input folder holding execution_log.parquet.

@@ -1,16 +1,18 @@
 """Reading the input tables and storing the model tables.
 
 Input tables are Parquet files ``<base>/<name>.parquet``. Stored tables go
-through the session catalog (``saveAsTable``) into a staging and a marts
-namespace under the session's warehouse, replaced in full on every build.
+through the session catalog into a staging and a marts namespace under the
+session's warehouse. They outlive the session: a new one finds them again.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_SCHEMA = T.StructType(
@@ -69,18 +71,62 @@ def ensure_namespace(spark: SparkSession, db: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as catalog table ``name``, replacing it in full, and return the stored table."""
-    spark = df.sparkSession
-    if "." in name:
-        ensure_namespace(spark, name.split(".", 1)[0])
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def _versions(spark: SparkSession, name: str) -> tuple[str, str | None]:
+    """The folder that holds the versions of stored table ``name``, and its newest complete version."""
+    db, table = name.split(".", 1) if "." in name else (spark.catalog.currentDatabase(), name)
+    ensure_namespace(spark, db)
+    folder = f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{table}.versions"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(path):
+        return folder, None
+    names = sorted(f.getPath().getName() for f in files.listStatus(path))
+    done = [n for n in names if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+    return folder, f"{folder}/{done[-1]}" if done else None
+
+
+def _register(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 
 
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """Stored table ``name``, or None if it was never written.
+
+    A catalog that forgets its tables with the session is told again where the
+    newest complete version lies.
+    """
+    _, newest = _versions(spark, name)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return _register(spark, name, newest) if newest else None
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as stored table ``name``, replacing it in full, and return the stored table.
+
+    Each version gets a folder of its own, and the table is switched to it once it
+    is complete: a write that fails leaves the old version in place, and ``df``
+    may read the table that it replaces. Older versions stay on storage.
+    """
+    spark = df.sparkSession
+    folder, _ = _versions(spark, name)
+    version = f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return _register(spark, name, version)
+
+
+def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to stored table ``name`` by column name, creating the table if it was never written."""
+    stored = stored_table(df.sparkSession, name)
+    if stored is None:
+        return replace_table(df, name)
+    aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in stored.columns])
+    aligned.write.insertInto(name)
+    return df.sparkSession.table(name)
+
+
 def shared_scratch(spark: SparkSession, label: str) -> str:
     """A fresh folder under the session's checkpoint directory, removed when the driver's JVM ends.
 

@@ -149,10 +149,10 @@ def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str)
 
     _run(listing_stream, publish, checkpoint, mode="append")
     spark = listing_stream.sparkSession
-    try:
-        return spark.read.parquet(table_dir).select(*RAW_COLUMNS)
-    except Exception:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
         return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.parquet(table_dir).select(*RAW_COLUMNS)
 
 
 # Jobs over an input folder; state and results live under the checkpoint directory and warehouse.
