@@ -37,8 +37,8 @@ VOCABULARY = "word_bpe_49k.json"
 PIECES = regex.compile(r"\p{L}+|\p{N}|'s|'t|'re|'ve|'m|'ll|'d|[^\s\p{L}\p{N}]+")
 # Control signs at which str.split parts words, although they are no white space.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-KNOWN_WORDS = 400_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_WORDS = 120_000
+KNOWN_PAIRS = 250_000
 BATCH_BYTES = 8 << 20
 
 
