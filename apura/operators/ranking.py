@@ -6,88 +6,32 @@ rows, so that task would sort and buffer it alone. ``rank_rows`` computes the
 same numbers without a per-group task:
 
 1. range-partition and sort the rows by ``(g, o)``, so a big group is split
-   over many consecutive partitions;
-2. number each group's run inside its partition with an Arrow batch function
-   (the data is already sorted, so this is one vectorised pass, no shuffle);
-3. for each partition, count the rows of its first group that sit in earlier
-   partitions. That table has one row per partition, so it is bounded by the
-   partition count and safe to broadcast;
-4. add that offset to the rows of the partition's first group.
-
-The numbered rows are checkpointed before steps 3 and 4 read them, so the
-rows are shuffled and numbered once. Exactly equal rows may swap numbers
-between runs; the caller orders by every column, so such rows are
-interchangeable.
+   over many consecutive partitions, and number them in that order;
+2. count the rows of each partition. The running sum of these counts turns a
+   row's number into its position among all rows. That table has one row per
+   partition, so it is bounded by configuration and safe to broadcast;
+3. find each group's first row by a grouped minimum. A row's rank is its
+   distance from there.
+
+The numbered rows are stored before steps 2 and 3 read them, so the rows are
+shuffled and sorted once. Exactly equal rows may swap numbers between runs; the
+caller orders by every column, so such rows are interchangeable.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from apura.operators.joins import join_null_safe
 from apura.sources.tables import cut_lineage
 
-_PID = "_rank_partition"
-_RUN = "_rank_run"
-_LOCAL = "_rank_local"
-
-
-def _local_numbering(group_cols: Sequence[str]):
-    """Arrow batch function over one sorted partition.
-
-    Adds the partition id, the index of the row's run of equal group keys
-    within the partition (0 for the first run) and the row's position 1..k
-    within that run.
-    """
-    group_cols = list(group_cols)
-
-    # Everything the executors run is defined inside this closure, so it is
-    # shipped by value and needs no import of this package on the workers.
-    def null_safe_same(cur, prev):
-        both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
-        equal = pc.fill_null(pc.equal(cur, prev), False)
-        return np.asarray(pc.or_(both_null, equal).to_numpy(zero_copy_only=False), dtype=bool)
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        last_rank = 0
-        last_run = -1
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            keys = [batch.column(c) for c in group_cols]
-            same = np.ones(n, dtype=bool)
-            if n > 1:
-                for arr in keys:
-                    same[1:] &= null_safe_same(arr.slice(1), arr.slice(0, n - 1))
-            first_key = tuple(arr[0].as_py() for arr in keys)
-            continues = last_key is not None and first_key == last_key
-            same[0] = continues
-            idx = np.arange(n, dtype=np.int64)
-            run_start = np.maximum.accumulate(np.where(same, 0, idx))
-            ranks = idx - run_start + 1
-            starts = (~same).astype(np.int64)
-            runs = np.cumsum(starts) + last_run
-            if continues:
-                ranks[run_start == 0] += last_rank
-            last_key = tuple(arr[n - 1].as_py() for arr in keys)
-            last_rank = int(ranks[-1])
-            last_run = int(runs[-1])
-            out = batch.append_column(_PID, pa.array(np.full(n, pid, dtype=np.int32)))
-            out = out.append_column(_RUN, pa.array(runs))
-            yield out.append_column(_LOCAL, pa.array(ranks))
-
-    return number
+_ID = "_rank_id"
+_FIRST = "_rank_first"
+# monotonically_increasing_id() holds the partition above these bits and the position within it below.
+_POSITION_BITS = 33
 
 
 def rank_rows(
@@ -96,58 +40,36 @@ def rank_rows(
     order: Sequence[Column],
     rank_col: str,
     num_partitions: int | None = None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group of ``group_cols`` in ``order``.
 
     ``order`` holds sort expressions (``F.desc(...)``, ``F.asc_nulls_last(...)``).
     The result equals ``row_number()`` over ``Window.partitionBy(group_cols)
     .orderBy(order)`` when ``order`` makes rows unique up to identical rows.
-    The numbered rows are checkpointed (to the session's checkpoint
-    directory), so the sort runs once and survives lost executors.
+    ``aggregates`` are named aggregates of each group that all its rows get too,
+    such as a total, without another pass over the input.
     """
-    spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.asc_nulls_last(c) for c in group_cols] + list(order)
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [
-            T.StructField(_PID, T.IntegerType(), False),
-            T.StructField(_RUN, T.LongType(), False),
-            T.StructField(_LOCAL, T.LongType(), False),
-        ]
-    )
-    numbered = cut_lineage(
-        df.repartitionByRange(num_partitions, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .mapInArrow(_local_numbering(group_cols), out_schema)
-    )
-
-    # One row per partition: its first and last group and the last group's row count.
-    key_struct = F.struct(*[F.col(c) for c in group_cols])
-    per_partition = numbered.groupBy(_PID).agg(
-        F.min_by(key_struct, F.col(_RUN)).alias("_first"),
-        F.max_by(key_struct, F.col(_RUN)).alias("_last"),
-        F.max_by(F.col(_LOCAL), F.struct(F.col(_RUN), F.col(_LOCAL))).alias("_n_last"),
-    )
-    # A partition's first group continues from every earlier partition whose
-    # last group is the same; those partitions are consecutive.
-    p = per_partition.alias("p")
-    q = per_partition.select(
-        F.col(_PID).alias("_q_pid"), F.col("_last").alias("_q_last"), F.col("_n_last").alias("_q_n")
-    ).alias("q")
-    cond = F.col("q._q_pid") < F.col(f"p.{_PID}")
-    for c in group_cols:
-        cond = cond & F.col(f"q._q_last.{c}").eqNullSafe(F.col(f"p._first.{c}"))
-    offsets = (
-        p.join(q, cond, "left")
-        .groupBy(F.col(f"p.{_PID}").alias(_PID), F.col("p._first").alias("_first"))
-        .agg(F.coalesce(F.sum("q._q_n"), F.lit(0)).cast("long").alias("_offset"))
-    )
-    # At most num_partitions rows: bounded by configuration, not by data.
-    joined = numbered.join(F.broadcast(offsets), on=_PID, how="left")
-    rank = F.col(_LOCAL) + F.when(F.col(_RUN) == 0, F.col("_offset")).otherwise(F.lit(0))
-    return joined.withColumn(rank_col, rank.cast("long")).drop(_PID, _RUN, _LOCAL, "_first", "_offset")
+    ordered = df.repartitionByRange(num_partitions, *sort_keys).sortWithinPartitions(*sort_keys)
+    numbered = cut_lineage(ordered.withColumn(_ID, F.monotonically_increasing_id()), "ranked")
+
+    partition = F.shiftright(_ID, _POSITION_BITS).alias("_rank_partition")
+    before = Window.orderBy("_rank_partition").rowsBetween(Window.unboundedPreceding, -1)
+    counts = numbered.groupBy(partition).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = F.broadcast(counts.select("_rank_partition", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+
+    def placed(rows: DataFrame, id_col: str) -> DataFrame:
+        """``rows`` with ``id_col`` turned into the position among all rows."""
+        position = F.col(id_col).bitwiseAND((1 << _POSITION_BITS) - 1) + F.col("_before")
+        with_offset = rows.withColumn("_rank_partition", F.shiftright(id_col, _POSITION_BITS)).join(offsets, "_rank_partition")
+        return with_offset.withColumn(id_col, position).drop("_rank_partition", "_before")
+
+    groups = placed(numbered.groupBy(*group_cols).agg(F.min(_ID).alias(_FIRST), *aggregates), _FIRST)
+    joined = join_null_safe(placed(numbered, _ID), groups, group_cols)
+    return joined.withColumn(rank_col, F.col(_ID) - F.col(_FIRST) + 1).drop(_ID, _FIRST)
 
 
 def rank_small_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str) -> DataFrame:

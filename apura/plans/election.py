@@ -26,7 +26,7 @@ from apura.functions.labels import (
     vote_type,
 )
 from apura.operators.ranking import rank_rows
-from apura.operators.tally import asc_last, join_null_safe, share_and_rank, winner_flag
+from apura.operators.tally import asc_last, share_and_rank, winner_flag
 from apura.sources.tables import read_raw_votes
 
 STAGED_COLUMNS = [
@@ -117,23 +117,18 @@ def fact_base(staged: DataFrame, as_of=None) -> DataFrame:
 def vote_fact(staged: DataFrame, as_of=None, num_partitions: int | None = None) -> DataFrame:
     """Staged rows with each row's exact share and rank within its municipal contest.
 
-    The contest total comes from a grouped sum (partial aggregation on the map
-    side) joined back by contest; the rank uses the skew-tolerant ``rank_rows``
-    because a single municipality may hold a large share of all rows.
+    The rank uses the skew-tolerant ``rank_rows`` because a single municipality
+    may hold a large share of all rows; the contest total comes with it.
     """
-    base = fact_base(staged, as_of)
-    totals = base.groupBy(*FACT_CONTEST).agg(F.sum("quantidade_votos").alias("_contest_total"))
-    with_total = join_null_safe(base, totals, FACT_CONTEST)
-    with_share = with_total.withColumn(
-        "percentual_votos_municipio", percent_of(F.col("quantidade_votos"), F.col("_contest_total"))
-    ).drop("_contest_total")
     order = [
         F.desc("quantidade_votos"),
         *asc_last("numero_candidato", "nome_candidato", "nome_municipio", "zona", "secao", "codigo_cargo",
                   "tipo_voto", "codigo_eleicao", "created_at"),
     ]
-    ranked = rank_rows(with_share, FACT_CONTEST, order, "ranking_municipio", num_partitions)
-    return ranked.select(*FACT_COLUMNS)
+    total = F.sum("quantidade_votos").alias("_contest_total")
+    ranked = rank_rows(staged.drop("cargo"), FACT_CONTEST, order, "ranking_municipio", num_partitions, [total])
+    share = percent_of(F.col("quantidade_votos"), F.col("_contest_total"))
+    return ranked.withColumns({"percentual_votos_municipio": share, "updated_at": build_time(as_of)}).select(*FACT_COLUMNS)
 
 
 def national_results(fact: DataFrame) -> DataFrame:
