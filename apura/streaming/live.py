@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from apura.functions.labels import PRESIDENT, normalized_status
 from apura.operators.tally import asc_last, share_and_rank, winner_flag
 from apura.plans.election import MUNICIPAL_CONTEST, NATIONAL_COLUMNS, OPTION, fact_base, staged_votes
-from apura.sources.ingest import load_rows
+from apura.sources.ingest import load_rows, quarantined_rows
 from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, replace_table, shared_scratch
 
 
@@ -134,9 +134,11 @@ def live_hourly_task_failures(log_stream: DataFrame, result_table: str, checkpoi
     return log_stream.sparkSession.table(result_table)
 
 
-def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str, quarantine_dir: str) -> DataFrame:
     """Load landed files as they arrive, appending each batch's rows to the raw table at ``table_dir``.
 
+    Records with over-long text go to ``quarantine_dir`` and don't stop the stream.
+
     Every micro-batch writes its own folder ``batch=<id>`` in overwrite mode,
     so a batch replayed after a failure replaces its own rows instead of
     adding them again; the checkpoint makes a restart resume after the last
@@ -144,8 +146,8 @@ def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str)
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = load_rows(batch, load_time)
-        rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+        quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id}")
+        load_rows(batch, load_time).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
     _run(listing_stream, publish, checkpoint, mode="append")
     spark = listing_stream.sparkSession
@@ -180,5 +182,5 @@ def hourly_task_failures_at(spark: SparkSession, base: str) -> DataFrame:
 def raw_load_stream_at(spark: SparkSession, base: str) -> DataFrame:
     stream = table_stream(spark, base, "landed_files", LISTING_SCHEMA)
     scratch = shared_scratch(spark, "raw-stream")
-    return stream_raw_load(stream, f"{scratch}/table", f"{scratch}/checkpoint")
+    return stream_raw_load(stream, f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/quarantine")
 
