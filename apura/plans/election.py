@@ -27,7 +27,7 @@ from apura.functions.labels import (
 )
 from apura.operators.ranking import rank_rows
 from apura.operators.tally import asc_last, share_and_rank, winner_flag
-from apura.sources.tables import read_raw_votes
+from apura.sources.tables import read_raw_votes, read_table
 
 STAGED_COLUMNS = [
     "turno", "codigo_eleicao", "uf", "codigo_municipio", "nome_municipio", "zona", "secao",
@@ -269,6 +269,11 @@ def municipalities_won_at(spark, base: str) -> DataFrame:
     return municipalities_won(municipality_results_at(spark, base))
 
 
+def capital_fact_at(spark, base: str) -> DataFrame:
+    """The vote fact of ``capital_votes``, a load in which one contest holds most rows."""
+    return vote_fact(staged_votes(read_table(spark, base, "capital_votes")))
+
+
 def deputy_results_at(spark, base: str) -> DataFrame:
     """Municipal results with the proportional offices staged too, each office its own contest."""
     staged = staged_votes(read_raw_votes(spark, base), DEPUTY_OFFICES, DEPUTY_OFFICE_LABELS)
