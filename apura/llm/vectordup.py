@@ -8,7 +8,7 @@ candidates, as in multi-index Hamming search. Their original vectors decide.
 
 Equal vectors are one from the start. A bucket of candidates is compared as
 matrices, piece by piece, and reports only what is needed: how many links each
-vector has, and a link to the smallest vector it is similar to.
+vector has, and one vector that stands for all that its links lead to there.
 """
 
 from __future__ import annotations
@@ -73,8 +73,20 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(1, keepdims=True))
 
 
+def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places the smallest one that the links between places a and b lead to."""
+    root = np.arange(size)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root
+
+
 def compared(one: pa.Table, two: pa.Table | None, table: int, width: int, rotation: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Links between the rows of two pieces of a bucket, or within one: counts and links to the smallest."""
+    """Links between the rows of two pieces of a bucket, or within one: each row's count, and the row that stands for all it is connected to."""
     sides = [one, one if two is None else two]
     units = [unit_rows(as_matrix(t["embedding"], width)) for t in sides]
     codes = [strings(u, rotation, bits) for u in units]
@@ -86,11 +98,13 @@ def compared(one: pa.Table, two: pa.Table | None, table: int, width: int, rotati
     first = (codes[0][a] == codes[1][b]).argmax(1) == table
     near[a[~first], b[~first]] = False
     nodes, sizes = [t["node"].to_numpy() for t in sides], [t["n"].to_numpy() for t in sides]
-    for x, y, links in ((0, 1, near), *(((1, 0, near.T),) if two is not None else ())):
+    a, b = np.nonzero(near)
+    places = np.concatenate(nodes) if two is not None else nodes[0]
+    root = places[joined(a, b if two is None else b + len(one), len(places))]
+    for x, y, links, start in ((0, 1, near, 0), *(((1, 0, near.T, len(one)),) if two is not None else ())):
         rows = np.flatnonzero(links.any(1))
         if len(rows):
-            smallest = np.where(links[rows], nodes[y][None], np.iinfo(np.int64).max).min(1)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[x][rows]), pa.array(smallest), pa.array((links[rows] @ sizes[y]).astype(np.int64))], names=["a", "b", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[x][rows]), pa.array(root[start + rows]), pa.array((links[rows] @ sizes[y]).astype(np.int64))], names=["a", "b", "links"])
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:

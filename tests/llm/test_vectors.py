@@ -58,3 +58,19 @@ def test_groups_equal_all_pairs(spark):
     assert got[1000].component_id == 7 and not got[1000].kept and got[7].kept
     assert all(got[i].n_links == 0 and got[i].kept for i in (5000, 5050, 5100, 5150, 5200, 5250, 6000))
     assert vectordup.link_vectors(table.limit(0)).count() == 0
+
+
+def test_groups_of_chains_equal_all_pairs(spark):
+    # Made-up chains: each vector is similar to the one before and after it only, in ids dealt at random.
+    rng, length, step = np.random.default_rng(4), 7, np.radians(13)
+    ids, rows, want = rng.permutation(60 * length).tolist(), [], {}
+    for chain in range(60):
+        across = np.linalg.qr(rng.normal(size=(48, 2)))[0]
+        members = ids[chain * length : (chain + 1) * length]
+        rows += [(i, (across @ [np.cos(k * step), np.sin(k * step)]).tolist(), 0) for k, i in enumerate(members)]
+        want |= dict.fromkeys(members, min(members))
+    unit = np.array([v for _, v, _ in rows])
+    assert (unit @ unit.T >= 0.93).sum() == 60 * (length + 2 * (length - 1))
+    got = vectordup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in got} == want
+    assert sum(r.kept for r in got) == 60
