@@ -45,12 +45,15 @@ def quantised(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
 
 
-def packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows of entry, v and cut, dealt into blocks of about ``size``: one row for each block and slice."""
+def packed(rows: DataFrame, size: int, width: int) -> DataFrame:
+    """Rows of entry, v and cut, dealt into blocks of about ``size``: one row for each block and slice.
+
+    All blocks are filled up to the same ``width``, so that their slices hold the same components.
+    """
     blocks = max(1, -(-rows.count() // size))
 
     def run(keys: tuple, table: pa.Table) -> pa.Table:
-        parts = np.array_split(as_matrix(table["v"], dtype=np.int32), LISTS, axis=1)
+        parts = np.array_split(as_matrix(table["v"], width, np.int32), LISTS, axis=1)
         entries, cuts = (table[c].to_numpy().astype(t).tobytes() for c, t in (("entry", "<i8"), ("cut", "<f8")))
         return pa.table({"list": pa.array(range(LISTS), pa.int32()), "entries": [entries] * LISTS, "cuts": [cuts] * LISTS, "part": [p.astype("<i4").tobytes() for p in parts]})
 
@@ -67,9 +70,8 @@ def rated(queries: DataFrame, lists: DataFrame, cutoffs: bool) -> DataFrame:
             query, entry = np.frombuffer(row["q_entries"], "<i8"), np.frombuffer(row["entries"], "<i8")
             share = np.frombuffer(row["q_cuts"], "<f8")[:, None] / LISTS
             wanted, there = (np.frombuffer(row[c], "<i4").reshape(n, -1).astype(float) for c, n in (("q_part", len(query)), ("part", len(entry))))
-            width = min(wanted.shape[1], there.shape[1])
             for a in range(0, len(query), 64):
-                scores = wanted[a : a + 64, :width] @ there[:, :width].T
+                scores = wanted[a : a + 64] @ there.T
                 if cutoffs:
                     q, e = np.nonzero(scores >= share[a : a + 64])
                 else:
@@ -102,13 +104,14 @@ def nearest_vectors(vectors: DataFrame, every: int = QUERY_EVERY) -> DataFrame:
     distinct = cut_lineage(rows.groupBy("entry").agg(F.first("v").alias("v"), F.lit(float("-inf")).alias("cut")), "distinct")
     asked = rows.where(F.col("vec_id") % every == 0).select(F.col("entry").alias("query"), F.col("vec_id").alias("query_id")).distinct()
     searched = distinct.join(asked.select(F.col("query").alias("entry")), "entry", "left_semi")
-    lists = packed(distinct, BLOCK)
-    first = full_scores(rated(packed(searched, QUERY_BLOCK), lists, False), distinct)
+    width = distinct.agg(F.max(F.size("v"))).first()[0] or 1
+    lists = packed(distinct, BLOCK, width)
+    first = full_scores(rated(packed(searched, QUERY_BLOCK, width), lists, False), distinct)
     # The query's own vector may be among the best, so one more is counted. With fewer, all vectors are entries.
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
     cuts = first.withColumn("place", place).where(F.col("place") == K + 1).select(F.col("query").alias("entry"), F.col("score").cast("double").alias("cutoff"))
     limited = cut_lineage(searched.join(cuts, "entry", "left").select("entry", "v", F.coalesce("cutoff", "cut").alias("cut")), "cutoffs")
-    scored = full_scores(rated(packed(limited, QUERY_BLOCK), lists, True), distinct)
+    scored = full_scores(rated(packed(limited, QUERY_BLOCK, width), lists, True), distinct)
     reached = scored.join(limited.select(F.col("entry").alias("query"), "cut"), "query").where(F.col("score") >= F.col("cut"))
     found = reached.join(asked, "query").join(members, "entry").where(F.col("vec_id") != F.col("query_id"))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))

@@ -40,6 +40,18 @@ def test_search_of_few_and_no_vectors(spark):
     assert topk.nearest_vectors(table.limit(0)).count() == 0
 
 
+def test_search_with_one_longer_vector_equals_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(0, 0.3, 40 if i == 7 else 24).tolist()) for i in range(600)]
+    got = topk.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = np.floor(np.array([v + [0.0] * (40 - len(v)) for _, v in rows]) * 256).astype(int)
+    want = []
+    for q in range(0, 600, 50):
+        best = sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5]
+        want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_groups_equal_all_pairs(spark):
     rows = made_up(400, 120)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
