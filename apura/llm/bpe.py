@@ -10,6 +10,11 @@ Two tokens are compatible if merging the bytes of both would not join anything
 across their border before each is complete. That is read off the merges that
 built them: the right edge of the first and the left edge of the second.
 
+The automaton is built once, on the driver, and travels as flat arrays. A task
+encodes all new words of a batch side by side, letter by letter, so a step is a few
+array operations for thousands of words. A single word costs about 0.1 ms a byte
+that way, so one of a million letters takes minutes; ordinary ones share that cost.
+
 The vocabulary file is a tokenizer description in JSON with an end-of-word
 suffix. Texts are normalised and split as it says: canonical composition, lower
 case, then contractions, letters, single digits and runs of other signs.
@@ -20,11 +25,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +40,18 @@ from apura.llm.text import as_bytes
 from apura.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-PIECES = regex.compile(r"\p{L}+|\p{N}|'s|'t|'re|'ve|'m|'ll|'d|[^\s\p{L}\p{N}]+")
-# Control signs at which str.split parts words, although they are no white space.
+ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+PIECES = regex.compile(rf"\p{{L}}+|\p{{N}}|{ENDINGS}|[^\s\p{{L}}\p{{N}}]+")
+# Control signs at which splitting parts words, although they are no white space. While texts are split, code
+# points that no text uses stand for them.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-KNOWN_WORDS = 120_000
-KNOWN_PAIRS = 250_000
-BATCH_BYTES = 8 << 20
+HIDDEN = {0x1C + i: 0xFDD0 + i for i in range(4)}
+SHOWN = {hidden: sign for sign, hidden in HIDDEN.items()}
+# Runs of letters and signs whose ids a task remembers, and a power of two of tested pairs.
+KNOWN_RUNS = 250_000
+KNOWN_PAIRS = 18
+BATCH_BYTES = 4 << 20
+NEVER = 1 << 30
 
 
 def byte_letters() -> dict[int, str]:
@@ -52,6 +64,32 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+# Letters and digits of Unicode 17 and later, as code points. The regex package knows them, the tokenizers library takes them for signs.
+NEWER = """
+558 58B-58C 88F C5C CDC 1C89 208F 209D-209F A7CB-A7CC A7CE-A7CF A7D2 A7D4 A7DA A7DC-A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10D50-10D65 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F
+"""
+
+
+@lru_cache(maxsize=1)
+def known_pieces() -> regex.Pattern:
+    """``PIECES`` without the newest letters and digits. It is slower, so it serves for other than ASCII signs only."""
+    new = "".join("-".join(f"\\U{int(point, 16):08x}" for point in points.split("-")) for points in NEWER.split())
+    letter, digit = rf"[\p{{L}}--[{new}]]", rf"[\p{{N}}--[{new}]]"
+    return regex.compile(rf"{letter}+|{digit}|{ENDINGS}|(?:(?!{letter}|{digit})\S)+", regex.V1)
+
+
+def pieces(run: str) -> list[str]:
+    """The words of a run without white space: letters, single digits, contractions and other signs."""
+    if run.isalpha():
+        return [run]
+    return (PIECES if run.isascii() else known_pieces()).findall(run.translate(SHOWN))
+
+
 class SuffixAutomaton:
     """Finds, letter by letter, all words of a list that end at the current position of a text.
 
@@ -107,49 +145,71 @@ class SuffixAutomaton:
         return len(self.steps) - 1
 
 
-class WordEncoder(dict):
-    """Packed little-endian 32-bit ids of each run without white space.
+class Lookup:
+    """A fixed table from whole numbers to whole numbers, as two sorted arrays."""
+
+    def __init__(self, entries: dict[int, int]):
+        self.keys = np.array([*sorted(entries), np.iinfo(np.int64).max], np.int64)
+        self.values = np.array([*(entries[k] for k in self.keys[:-1].tolist()), 0], np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, and whether there is one."""
+        at = np.searchsorted(self.keys, keys)
+        return self.values[at], self.keys[at] == keys
 
-    Runs met before are remembered, and so are the words they consist of, up to
-    a number of each.
-    """
+
+class Vocabulary:
+    """Merges, tokens and their suffix automaton as arrays that are indexed by token id or state."""
 
     def __init__(self, description: dict):
-        super().__init__()
         model = description["model"]
-        self.suffix = model["end_of_word_suffix"]
+        suffix, vocab = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in description["added_tokens"]}
-        self.names = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        letters = byte_letters()
-        code = {letter: byte for byte, letter in letters.items()}
+        names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        size = max(names) + 1
+        self.names = pa.array([names.get(i) for i in range(size)], pa.string())
+        code = {letter: byte for byte, letter in byte_letters().items()}
         # A word's last byte is a symbol of its own, 256 above the byte.
-        self.symbols, self.halves, self.rank, self.joined = {}, {}, {}, {}
-        for token, i in model["vocab"].items():
-            last = token.endswith(self.suffix)
-            stem = [code[c] for c in (token[: -len(self.suffix)] if last else token)]
+        symbols = {}
+        for token, i in vocab.items():
+            last = token.endswith(suffix)
+            stem = [code[c] for c in (token[: -len(suffix)] if last else token)]
             if stem:
-                self.symbols[i] = (*stem[:-1], stem[-1] + 256 * last)
+                symbols[i] = (*stem[:-1], stem[-1] + 256 * last)
+        # The merge that makes each token first, -1 for single bytes, and the two tokens that it joins.
+        self.rank, self.left, self.right = np.full(size, -1, np.int32), np.zeros(size, np.int32), np.zeros(size, np.int32)
+        joined = {}
         for rank, pair in enumerate(model["merges"]):
-            a, b = (model["vocab"][t] for t in (pair.split(" ") if isinstance(pair, str) else pair))
-            whole = model["vocab"][self.names[a].removesuffix(self.suffix) + self.names[b]]
-            self.joined[a, b] = rank
-            if whole not in self.halves:
-                self.halves[whole], self.rank[whole] = (a, b), rank
-        self.packed = {i: i.to_bytes(4, "little") for i in self.names}
-        self.pairs: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+            one, two = pair.split(" ") if isinstance(pair, str) else pair
+            a, b, whole = vocab[one], vocab[two], vocab[one.removesuffix(suffix) + two]
+            joined[a << 32 | b] = rank
+            if self.rank[whole] < 0:
+                self.rank[whole], self.left[whole], self.right[whole] = rank, a, b
+        self.joined = Lookup(joined)
+        # Tokens that merging their own bytes gives, and not others instead.
+        merged = np.flatnonzero(self.rank >= 0)
+        sound = np.ones(size, bool)
+        sound[merged] = self.compatible(self.left[merged], self.right[merged], self.rank[merged])
+        for token in merged[np.argsort(self.rank[merged])].tolist():
+            sound[token] &= sound[self.left[token]] and sound[self.right[token]]
+        self._flatten(SuffixAutomaton({s: i for i, s in symbols.items() if sound[i] and (len(s) == 1 or self.rank[i] >= 0)}), size)
 
     @cached_property
-    def automaton(self) -> SuffixAutomaton:
-        """Over all tokens that merging can produce."""
-        return SuffixAutomaton({s: i for i, s in self.symbols.items() if len(s) == 1 or i in self.halves and self._whole(i)})
-
-    def _whole(self, token: int) -> bool:
-        """Whether merging the token's own bytes gives the token, and not others instead."""
-        a, b = self.halves[token]
-        return all(len(self.symbols[x]) == 1 or self._whole(x) for x in (a, b)) and self.compatible(a, b, self.rank[token])
-
-    def compatible(self, left: int, right: int, before: int = 1 << 30) -> bool:
+    def encoder(self) -> WordEncoder:
+        """This process's encoder; it lives on from task to task with the vocabulary that it was sent."""
+        return WordEncoder(self)
+
+    def _flatten(self, automaton: SuffixAutomaton, size: int) -> None:
+        self.steps = Lookup({state << 9 | symbol: following for state, steps in enumerate(automaton.steps) for symbol, following in steps.items()})
+        self.link, self.length = np.array(automaton.link, np.int32), np.array(automaton.length, np.int32)
+        # The longest token that ends at each state, the next shorter one after each token, and the tokens' lengths.
+        self.longest = np.array([ends[0][1] if ends else 0 for ends in automaton.ends], np.int32)
+        self.shorter, self.size = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        for ends in filter(None, set(automaton.ends)):
+            for (length, token), (_, after) in zip(ends, [*ends[1:], (0, 0)], strict=True):
+                self.size[token], self.shorter[token] = length, after
+
+    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
         """Whether no merge of a rank below ``before`` would join bytes across the border of two neighbours.
 
         Going back in time from the finished tokens, the younger of the two
@@ -157,119 +217,147 @@ class WordEncoder(dict):
         first if it ranks before the merge that used up one of them; of equal
         merges the leftmost is done first.
         """
-        left_until = right_until = before
-        while True:
-            rank = self.joined.get((left, right))
-            if rank is not None and rank < left_until and (rank <= right_until if right_until < before else rank < right_until):
-                return False
-            left_born, right_born = self.rank.get(left, -1), self.rank.get(right, -1)
-            if left_born < 0 and right_born < 0:
-                return True
-            if left_born > right_born or left_born == right_born:
-                left_until, left = left_born, self.halves[left][1]
-            else:
-                right_until, right = right_born, self.halves[right][0]
-
-    def _fits(self, pair: int) -> bool:
-        if len(self.pairs) >= KNOWN_PAIRS:
-            self.pairs.clear()
-        self.pairs[pair] = fits = self.compatible(pair >> 32, pair & 0xFFFFFFFF)
+        fits, open_ = np.ones(len(left), bool), np.arange(len(left))
+        before = np.broadcast_to(np.asarray(before, np.int32), left.shape)
+        until_left = until_right = before
+        while len(open_):
+            rank, known = self.joined.find(left.astype(np.int64) << 32 | right)
+            sooner = known & (rank < until_left) & np.where(until_right < before, rank <= until_right, rank < until_right)
+            fits[open_[sooner]] = False
+            born_left, born_right = self.rank[left], self.rank[right]
+            on = ~sooner & ((born_left >= 0) | (born_right >= 0))
+            undo = born_left >= born_right
+            until_left, until_right = np.where(undo, born_left, until_left)[on], np.where(undo, until_right, born_right)[on]
+            left, right = np.where(undo, self.right[left], left)[on], np.where(undo, right, self.left[right])[on]
+            before, open_ = before[on], open_[on]
         return fits
 
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[run] = ids = b"".join(map(self.word_ids, PIECES.findall(run)))
-        return ids
-
-    def word_ids(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= KNOWN_WORDS:
-                self.words.clear()
-            self.words[word] = ids = self.encode_word(word)
-        return ids
-
-    def encode_word(self, word: str) -> bytes:
-        """Encode a word: the last token of each prefix, then back from the end."""
-        data = [*word.encode()]
-        data[-1] += 256
-        steps, link, length, ends = self.automaton.steps, self.automaton.link, self.automaton.length, self.automaton.ends
-        last: list[tuple[int, int]] = [(0, -1)]
-        pairs, state, size = self.pairs, 0, 0
-        for i, symbol in enumerate(data, 1):
-            while symbol not in steps[state]:
-                state = link[state]
-                size = length[state]
-            state = steps[state][symbol]
-            size += 1
-            for match in ends[state]:
-                n, token = match
-                if n > size:
-                    continue
-                if n < i:
-                    pair = last[i - n][1] << 32 | token
-                    fits = pairs.get(pair)
-                    if not (self._fits(pair) if fits is None else fits):
-                        continue
-                last.append(match)
-                break
-        ids, i = [], len(data)
-        while i:
-            n, token = last[i]
-            ids.append(self.packed[token])
-            i -= n
-        ids.reverse()
-        return b"".join(ids)
 
-    @cached_property
-    def marks(self) -> regex.Pattern:
-        return regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a text. Special tokens written out in it are taken for those tokens."""
-        parts = self.marks.split(text) if self.special and any(s in text for s in self.special) else [text]
-        out = []
-        for part in parts:
-            if part in self.special:
-                out.append(self.packed[self.special[part]])
-            else:
-                # Lower case letter by letter: a final sigma is a sigma like others.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                runs = plain.split() if not SEPARATORS.search(plain) else regex.split(r"\s+", plain)
-                out += map(self.__getitem__, runs)
-        return b"".join(out)
-
-    def decode(self, ids: bytes) -> str:
+class WordEncoder:
+    """Packed little-endian 32-bit ids of texts. Runs without white space that were met before are remembered, up to a number."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.known: dict[str, bytes] = {}
+        # Pairs tested before, each at a place that follows from its hash; a later one takes the place over.
+        self.pairs, self.fitting = np.full(1 << KNOWN_PAIRS, -1, np.int64), np.zeros(1 << KNOWN_PAIRS, bool)
+        special = vocabulary.special
+        self.stand_ins = {name: chr(0xFDE0 + i) for i, name in enumerate(special)}
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``compatible`` with a memory."""
+        pairs = left.astype(np.int64) << 32 | right
+        places = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KNOWN_PAIRS)).astype(np.int64)
+        out, new = self.fitting[places], np.flatnonzero(self.pairs[places] != pairs)
+        if len(new):
+            out[new] = self.vocabulary.compatible(left[new], right[new])
+            self.pairs[places[new]] = pairs[new]
+            # Of several new pairs at one place the same one must be written to both arrays.
+            won = new[self.pairs[places[new]] == pairs[new]]
+            self.fitting[places[won]] = out[won]
+        return out
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words side by side: the last token of each prefix, then back from the end."""
+        if not words:
+            return []
+        v, data = self.vocabulary, [w.encode() for w in words]
+        order = sorted(range(len(data)), key=lambda i: -len(data[i]))
+        symbols = np.frombuffer(b"".join(data[i] for i in order), np.uint8).astype(np.int64)
+        lengths = np.array([len(data[i]) for i in order])
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        symbols[ends - 1] += 256
+        last = np.zeros(len(symbols), np.int32)
+        state, size = np.zeros(len(data), np.int32), np.zeros(len(data), np.int32)
+        for i in range(lengths[0]):
+            # Words are sorted by length, so those that go on come first.
+            n = int(np.searchsorted(-lengths, -i))
+            self._step(state[:n], size[:n], symbols[starts[:n] + i])
+            token, open_ = v.longest[state[:n]], np.arange(n)
+            while len(open_):
+                now = token[open_]
+                length = v.size[now]
+                good = length <= size[open_]
+                inner = np.flatnonzero(good & (length <= i))
+                good[inner] = self.fits(last[starts[open_[inner]] + i - length[inner]], now[inner])
+                open_ = open_[~good]
+                token[open_] = v.shorter[token[open_]]
+            last[starts[:n] + i] = token
+        chosen, at, alive = np.zeros(len(last), bool), ends - 1, np.arange(len(data))
+        while len(alive):
+            chosen[at[alive]] = True
+            at[alive] -= v.size[last[at[alive]]]
+            alive = alive[at[alive] >= starts[alive]]
+        ids = last[chosen].astype("<u4").tobytes()
+        bounds = [0, *(4 * np.cumsum(chosen)[ends - 1]).tolist()]
+        out = [b""] * len(data)
+        for i, a, b in zip(order, bounds[:-1], bounds[1:], strict=True):
+            out[i] = ids[a:b]
+        return out
+
+    def _step(self, state: np.ndarray, size: np.ndarray, symbols: np.ndarray) -> None:
+        """Move each state along its symbol, or along that of the longest suffix that has one."""
+        v = self.vocabulary
+        following, found = v.steps.find(state.astype(np.int64) << 9 | symbols)
+        lost = np.flatnonzero(~found)
+        while len(lost):
+            state[lost] = v.link[state[lost]]
+            size[lost] = v.length[state[lost]]
+            following[lost], found = v.steps.find(state[lost].astype(np.int64) << 9 | symbols[lost])
+            lost = lost[~found]
+        state[:] = following
+        size += 1
+
+    def normalised(self, text: str) -> str:
+        """The text as it is split into runs, with stand-ins for special tokens written out in it, which are runs of their own."""
+        if self.marks and any(s in text for s in self.stand_ins):
+            text = self.marks.sub(lambda m: f" {self.stand_ins[m[0]]} ", text)
+        # Lower case letter by letter: a final sigma is a sigma like others.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return plain.translate(HIDDEN) if SEPARATORS.search(plain) else plain
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text. Every word that is new to this process is encoded once."""
+        split = pc.utf8_split_whitespace(pa.array([self.normalised(t) for t in texts], pa.large_string()))
+        runs = split.flatten().dictionary_encode()
+        distinct = runs.dictionary.to_pylist()
+        new = [run for run in distinct if run not in self.known]
+        if len(self.known) + len(new) > KNOWN_RUNS:
+            self.known = {run: self.known[run] for run in distinct if run in self.known}
+        parts = [pieces(run) for run in new]
+        words = list({word for part in parts for word in part})
+        ids = dict(zip(words, self.encode_words(words), strict=True)).__getitem__
+        self.known.update((run, ids(part[0]) if len(part) == 1 else b"".join(map(ids, part))) for run, part in zip(new, parts, strict=True))
+        self.known.update((mark, self.vocabulary.special[name].to_bytes(4, "little")) for name, mark in self.stand_ins.items())
+        packed = pa.array([self.known[run] for run in distinct], pa.large_binary()).take(runs.indices)
+        offsets = np.frombuffer(packed.buffers()[1] or bytes(8), "<i8")[split.offsets.to_numpy()].tolist()
+        data = (packed.buffers()[2] or b"") if len(packed) else b""
+        return [bytes(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+
+    def decode(self, texts: list[bytes | None]) -> list[str]:
         """The tokens' own texts, end-of-word marks included, separated by spaces."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def worker_encoder(description: str) -> WordEncoder:
-    """This process's encoder for a vocabulary; it lives on from task to task."""
-    if description not in _encoders:
-        _encoders.clear()
-        _encoders[description] = WordEncoder(json.loads(description))
-    return _encoders[description]
+        ids = np.frombuffer(b"".join(t or b"" for t in texts), "<u4")
+        ends = np.cumsum([0, *(len(t or b"") // 4 for t in texts)])
+        tokens = self.vocabulary.names.take(pa.array(ids))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ").to_pylist()
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 8 MB of one column, so that results of very long texts stay small too."""
+    """The same rows in batches of about 4 MB of one column, so that results of very long texts stay small too."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * BATCH_BYTES / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: T.DataType, function) -> DataFrame:
+def _mapped(df: DataFrame, source: str, target: str, kind: T.DataType, function: Callable[[list], list]) -> DataFrame:
     schema = T.StructType([f for f in df.schema.fields if f.name != target] + [T.StructField(target, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, source):
-            values = pa.array([function(v) for v in batch.column(source).to_pylist()], pa.binary() if isinstance(kind, T.BinaryType) else pa.string())
+            values = pa.array(function(batch.column(source).to_pylist()), pa.binary() if isinstance(kind, T.BinaryType) else pa.string())
             kept = [c for c in batch.schema.names if c != target]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, target])
 
@@ -282,21 +370,26 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=2)
+def _compiled(description: str) -> Vocabulary:
+    return Vocabulary(json.loads(description))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with a column of token ids, packed as little-endian 32-bit integers, as training shards store them.
 
-    ``vocabulary`` is the tokenizer description itself, which travels with the
-    job, so executors need no file. A missing text is encoded like an empty one,
+    ``vocabulary`` is the tokenizer description itself; what is built from it
+    travels with the job, so executors need no file. A missing text is encoded like an empty one,
     to no ids. A column that has the result's name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))), text, ids, T.BinaryType(), lambda t: worker_encoder(shared.value).encode(t))
+    shared = docs.sparkSession.sparkContext.broadcast(_compiled(vocabulary))
+    return _mapped(docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))), text, ids, T.BinaryType(), lambda texts: shared.value.encoder.encode(texts))
 
 
 def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of their packed token ids: token texts separated by spaces."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return _mapped(docs, ids, text, T.StringType(), lambda i: worker_encoder(shared.value).decode(i or b""))
+    shared = docs.sparkSession.sparkContext.broadcast(_compiled(vocabulary))
+    return _mapped(docs, ids, text, T.StringType(), lambda texts: shared.value.encoder.decode(texts))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
