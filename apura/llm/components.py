@@ -42,23 +42,28 @@ def local_stars(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """For every linked node: ``node`` and ``root``, the smallest node that links lead to.
 
-    ``links`` has columns a and b. Links are rewritten until each node points
-    straight at its root: first the larger neighbours of a node are attached to
-    its smallest neighbour, then the smaller ones. A node's neighbours are never
-    gathered; only their smallest is, which is summed before it is shuffled.
+    ``links`` has columns a and b. In every round each node moves to the neighbour, or
+    itself, that comes first in an order drawn for the round, and links between nodes
+    that meet disappear. So nodes and links shrink by a steady share, however long the
+    chains, and later rounds only see what is still apart. A node's neighbours are
+    never gathered; only the first is, which is found before rows are shuffled.
     """
     links = cut_lineage(local_stars(links.select("a", "b").where("a <> b")), "links")
-    before = None
-    while True:
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        place = lambda node, turn=len(moves): F.struct(F.xxhash64(F.lit(turn), node), F.col(node).alias("at"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        # Now a > b in every link: attach all smaller neighbours, and the node, to the smallest.
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = cut_lineage(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        # Done when nothing changes: a sum of link hashes stands for all links.
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+        first = both.groupBy("a").agg(F.min(place("b")).alias("b"))
+        moved = cut_lineage(first.select(F.col("a").alias("node"), F.least(place("a"), "b")["at"].alias("to")), "moves")
+        moves.append(moved)
+        to = lambda side: moved.select(F.col("node").alias(side), F.col("to").alias(f"to_{side}"))
+        left = links.join(to("a"), "a").join(to("b"), "b").where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        links = cut_lineage(local_stars(left), "links")
+    if not moves:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    ends = moves.pop()
+    while moves:
+        after = ends.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        ends = moves.pop().join(after, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+    ends = cut_lineage(ends, "ends")
+    return ends.join(ends.groupBy("to").agg(F.min("node").alias("root")), "to").select("node", "root")
