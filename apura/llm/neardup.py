@@ -12,6 +12,11 @@ Neighbours are candidates; every link is confirmed on the full sets. Most
 candidates need no test, as their documents are already connected: first the
 neighbours of one order are tested, then one pair for each two groups that
 are still apart, then all pairs that remain between groups.
+
+In a crowd, as a text with thousands of edited copies makes one, a set can be similar to
+a few members that are never its neighbours. So crowds that still hold several groups
+are searched in full: every set outside the crowd's largest group is compared with all
+others, in blocks, by matrix products over the shingles that two blocks share.
 """
 
 from __future__ import annotations
@@ -34,6 +39,9 @@ DEPTH = 5
 LEAST_DEPTH = 2
 NEIGHBOURS = 2
 BROADCAST_IDS = 1_000_000
+# Sets of a crowd that are compared at once with as many others, and shingles in one matrix product.
+BLOCK = 256
+COLUMNS = 4096
 
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -204,6 +212,60 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return known.where("root_a <> root_b")
 
 
+def crowds(sets: DataFrame) -> DataFrame:
+    """Sets that agree in a whole string of hashes with others, directly or through others: node and crowd."""
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    rows = sets.select(trees.alias("tree"), "signature", "node").select("tree", F.substring("signature", F.col("tree") * 4 * DEPTH + 1, F.lit(4 * DEPTH)).alias("region"), "node")
+    first = rows.groupBy("tree", "region").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").drop("last")
+    return components(rows.join(first, ["tree", "region"]).select("a", F.col("node").alias("b"))).select("node", F.col("root").alias("crowd"))
+
+
+def crowd_links(sets: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links a, b between groups that one crowd holds."""
+    placed = crowds(sets).join(groups, "node", "left").select("node", "crowd", F.coalesce("root", "node").alias("root"))
+    sizes = placed.groupBy("crowd", "root").count()
+    largest = sizes.groupBy("crowd").agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    placed = placed.join(largest, "crowd").select("node", "crowd", "root", "size", (F.col("root") != F.col("largest.root")).alias("asks"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = placed.join(texts, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    members = F.collect_list(F.struct("node", "root", "shingles"))
+    packed = cut_lineage(dealt.groupBy("crowd", "block").agg(members.alias("members"), F.collect_list(F.when(F.col("asks"), F.col("node"))).alias("asking")), "crowds")
+    ask = packed.where(F.size("asking") > 0).select("crowd", F.col("block").alias("by"), F.filter("members", lambda m: F.array_contains("asking", m["node"])).alias("asked"))
+    pairs = ask.join(packed.select("crowd", "block", "members"), "crowd").repartition("crowd", "by", "block").select("asked", "members")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, two in zip(batch.column("asked"), batch.column("members"), strict=True):
+                a, b = similar(one.values.field("shingles"), two.values.field("shingles"))
+                roots = [side.values.field("root").take(pa.array(i)) for side, i in ((one, a), (two, b))]
+                found = pa.table({"a": one.values.field("node").take(pa.array(a)), "b": two.values.field("node").take(pa.array(b)), "x": roots[0], "y": roots[1]})
+                # One link for each two groups is enough.
+                for row in {(r["x"], r["y"]): r for r in found.to_pylist() if r["x"] != r["y"]}.values():
+                    yield pa.RecordBatch.from_pydict({"a": [row["a"]], "b": [row["b"]]})
+
+    return cut_lineage(pairs.mapInArrow(run, "a binary, b binary"), "links")
+
+
+def similar(one: pa.ListArray, two: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the sets in two lists that agree to at least PERCENT of their union."""
+    sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in (one, two)]
+    rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    values = [side.flatten().to_numpy() for side in (one, two)]
+    common = np.intersect1d(*values)
+    places = [np.minimum(np.searchsorted(common, v), max(0, len(common) - 1)) for v in values]
+    known = [common[p] == v if len(common) else np.zeros(len(v), bool) for p, v in zip(places, values, strict=True)]
+    shared = np.zeros((len(one), len(two)))
+    for start in range(0, len(common), COLUMNS):
+        parts = []
+        for row, place, there, n in zip(rows, places, known, (len(one), len(two)), strict=True):
+            inside = there & (place >= start) & (place < start + COLUMNS)
+            part = np.zeros((n, COLUMNS), np.float32)
+            part[row[inside], place[inside] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return np.nonzero(100 * shared >= PERCENT * (sizes[0][:, None] + sizes[1] - shared))
+
+
 def link_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     """Groups of similar sets: node and root, for nodes with a link."""
     sets = described.where("node is not null").groupBy("node").agg(F.min("signature").alias("signature"))
@@ -219,7 +281,9 @@ def link_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     links = cut_lineage(links.unionByName(confirmed(best, texts)), "links")
     groups = components(links)
     last = apart(pairs.where("tree > 0"), groups).select("a", "b").join(best, ["a", "b"], "left_anti")
-    more = cut_lineage(confirmed(last, texts), "links")
+    links = cut_lineage(links.unionByName(confirmed(last, texts)), "links")
+    groups = components(links)
+    more = crowd_links(sets, groups, texts)
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -227,7 +291,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     """Per document: its number of distinct shingles, its group (the smallest id in it) and whether it is the one to keep.
 
     ``docs`` has doc_id and text. Documents without words belong to no group but
-    their own. Repeated rows and ids are listed as often as they occur; a missing
+    their own. An empty table gives an empty result. Repeated rows and ids are listed as often as they occur; a missing
     id is never the smallest of a group that has another.
     """
     grouped = document_groups(docs, cut_lineage(describe(docs), "described"))
@@ -243,7 +307,10 @@ def document_groups(docs: DataFrame, described: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, one of each group of near-duplicates; rows without words all stay."""
+    """The rows of ``docs``, one of each group of near-duplicates; rows without words all stay.
+
+    An empty table stays empty. Rows repeated in full count as one document.
+    """
     described = cut_lineage(describe(docs), "described")
     grouped = document_groups(docs, described).where("root is not null")
     first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
