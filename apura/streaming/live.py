@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from apura.functions.labels import PRESIDENT, normalized_status
 from apura.operators.tally import asc_last, share_and_rank, winner_flag
 from apura.plans.election import MUNICIPAL_CONTEST, NATIONAL_COLUMNS, OPTION, fact_base, staged_votes
-from apura.sources.ingest import load_rows, quarantined_rows
+from apura.sources.ingest import load_rows
 from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, replace_table, shared_scratch
 
 
@@ -146,8 +146,9 @@ def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str,
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id}")
-        load_rows(batch, load_time).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+        rows, held = load_rows(batch, load_time)
+        held.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
     _run(listing_stream, publish, checkpoint, mode="append")
     spark = listing_stream.sparkSession
