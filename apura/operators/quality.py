@@ -4,6 +4,10 @@ A check is a rule on one column of one table: ``not_null`` fails once per
 NULL row, ``accepted_values`` once per distinct non-NULL value outside the
 list. All checks of a table run in one aggregate over it, and the results
 are stacked into one row per check.
+
+A table that is just being written can be checked on the way: a ``Watch`` counts the rows
+that break a rule as they pass. Only where a list of accepted values is broken is the
+stored table read again, for the number of distinct bad values.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from apura.functions.labels import DEFAULT_OFFICES, GOVERNOR, PRESIDENT, SENATOR, VOTE_TYPES
@@ -60,18 +64,52 @@ ELECTION_CHECKS: tuple[Check, ...] = tuple(
 )
 
 
-def _failure_count(check: Check):
+def _broken(check: Check) -> Column:
+    """Whether a row breaks the check's rule; NULL counts as no."""
     c = F.col(check.column)
     if check.rule == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if check.rule == "accepted_values":
-        return F.count_distinct(F.when(~c.isin(list(check.values)), c))
+        return ~c.isin(list(check.values))
     raise ValueError(f"unknown rule {check.rule}")
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = ELECTION_CHECKS) -> DataFrame:
-    """One row per check: table_name, column_name, rule, failures, passed."""
+def _failure_count(check: Check) -> Column:
+    return F.count_if(_broken(check)) if check.rule == "not_null" else F.count_distinct(F.when(_broken(check), F.col(check.column)))
+
+
+class Watch:
+    """Counts the rows that break the checks of tables while these are written."""
+
+    def __init__(self, checks: Sequence[Check] = ELECTION_CHECKS):
+        self.checks = checks
+        self.observations: dict[str, Observation] = {}
+
+    def over(self, df: DataFrame, table: str) -> DataFrame:
+        """``df``, to be written next as ``table``."""
+        counts = [F.count_if(_broken(c)).alias(f"c{i}") for i, c in enumerate(self.checks) if c.table == table]
+        if not counts:
+            return df
+        self.observations[table] = Observation()
+        return df.observe(self.observations[table], *counts)
+
+    def broken(self) -> dict[Check, int]:
+        """Rows that break each check of the tables written so far."""
+        return {c: self.observations[c.table].get[f"c{i}"] for i, c in enumerate(self.checks) if c.table in self.observations}
+
+
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = ELECTION_CHECKS, broken: Mapping[Check, int] | None = None) -> DataFrame:
+    """One row per check: table_name, column_name, rule, failures, passed.
+
+    ``broken`` has the rows that break a check where they are known already.
+    """
+    known = {c: n for c, n in (broken or {}).items() if c.rule == "not_null" or n == 0}
     parts = []
+    if known:
+        rows = [(c.table, c.column, c.rule, known[c]) for c in checks if c in known]
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(spark.createDataFrame(rows, "table_name string, column_name string, rule string, failures long"))
+    checks = [c for c in checks if c not in known]
     by_table: dict[str, list[Check]] = {}
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
@@ -104,13 +142,16 @@ def quality_suite(
     results_table: str = "marts.quality_results",
     checks: Sequence[Check] = ELECTION_CHECKS,
     raise_on_failure: bool = False,
+    broken: Mapping[Check, int] | None = None,
 ) -> DataFrame:
     """Run the checks after the tables are built and store the results as a table.
 
+    ``broken`` has what a ``Watch`` counted while the tables were written.
+
     The tables are never changed. With ``raise_on_failure`` a failed check
     raises ``QualityCheckFailed`` once the results are stored.
     """
-    stored = replace_table(run_checks(tables, checks), results_table)
+    stored = replace_table(run_checks(tables, checks, broken), results_table)
     if raise_on_failure:
         failed = stored.where(~F.col("passed")).count()
         if failed:

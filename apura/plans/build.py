@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apura.functions.labels import DEFAULT_OFFICE_LABELS, DEFAULT_OFFICES
-from apura.operators.quality import quality_suite
+from apura.operators.quality import Watch, quality_suite
 from apura.plans import election as E
 from apura.sources.tables import MARTS_DB, RAW_COLUMNS, STAGING_DB, read_raw_votes, replace_table
 
@@ -38,26 +38,31 @@ def build_staging(
     offices: Sequence[int] = DEFAULT_OFFICES,
     labels: Mapping[int, str] = DEFAULT_OFFICE_LABELS,
     namespace_prefix: str = "",
+    watch: Watch | None = None,
 ) -> DataFrame:
     """Write the staged vote table in the staging namespace."""
     staging, _ = namespaces(namespace_prefix)
-    return replace_table(E.staged_votes(raw, offices, labels), f"{staging}.stg_eleicoes")
+    return _store(E.staged_votes(raw, offices, labels), staging, "stg_eleicoes", watch)
 
 
-def build_marts(staged: DataFrame, as_of: dt.datetime | None = None, namespace_prefix: str = "") -> dict[str, DataFrame]:
+def _store(df: DataFrame, namespace: str, table: str, watch: Watch | None) -> DataFrame:
+    return replace_table(watch.over(df, table) if watch else df, f"{namespace}.{table}")
+
+
+def build_marts(
+    staged: DataFrame, as_of: dt.datetime | None = None, namespace_prefix: str = "", watch: Watch | None = None
+) -> dict[str, DataFrame]:
     """Write the fact and the three result tables in the marts namespace."""
     _, marts = namespaces(namespace_prefix)
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc)
-    fact = replace_table(E.vote_fact(staged, as_of=as_of), f"{marts}.fct_eleicao")
-    return {
-        "fct_eleicao": fact,
-        "mart_resultado_geral_br": replace_table(E.national_results(fact), f"{marts}.mart_resultado_geral_br"),
-        "mart_resultado_por_estado": replace_table(E.state_results(fact), f"{marts}.mart_resultado_por_estado"),
-        "mart_resultado_por_municipio": replace_table(
-            E.municipality_results(fact), f"{marts}.mart_resultado_por_municipio"
-        ),
+    fact = _store(E.vote_fact(staged, as_of=as_of), marts, "fct_eleicao", watch)
+    results = {
+        "mart_resultado_geral_br": E.national_results(fact),
+        "mart_resultado_por_estado": E.state_results(fact),
+        "mart_resultado_por_municipio": E.municipality_results(fact),
     }
+    return {"fct_eleicao": fact} | {name: _store(df, marts, name, watch) for name, df in results.items()}
 
 
 def build_models(
@@ -66,11 +71,15 @@ def build_models(
     labels: Mapping[int, str] = DEFAULT_OFFICE_LABELS,
     as_of: dt.datetime | None = None,
     namespace_prefix: str = "",
+    watch: Watch | None = None,
 ) -> dict[str, DataFrame]:
-    """Staging, then marts. Returns the stored tables by name, the raw table included."""
-    staged = build_staging(raw, offices, labels, namespace_prefix)
+    """Staging, then marts. Returns the stored tables by name, the raw table included.
+
+    With a ``watch`` the tables are checked while they are written.
+    """
+    staged = build_staging(raw, offices, labels, namespace_prefix, watch)
     tables = {"staging_eleicoes": raw.select(*RAW_COLUMNS), "stg_eleicoes": staged}
-    tables.update(build_marts(staged, as_of, namespace_prefix))
+    tables.update(build_marts(staged, as_of, namespace_prefix, watch))
     return tables
 
 
@@ -93,5 +102,6 @@ def models_build_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_suite_at(spark: SparkSession, base: str) -> DataFrame:
-    tables = build_models(read_raw_votes(spark, base))
-    return quality_suite(tables)
+    watch = Watch()
+    tables = build_models(read_raw_votes(spark, base), watch=watch)
+    return quality_suite(tables, broken=watch.broken())

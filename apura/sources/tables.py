@@ -103,6 +103,14 @@ def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
     return _register(spark, name, newest) if newest else None
 
 
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """Stored table ``name``, which must exist."""
+    stored = stored_table(spark, name)
+    if stored is None:
+        raise LookupError(f"table {name} was never written")
+    return stored
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as stored table ``name``, replacing it in full, and return the stored table.
 

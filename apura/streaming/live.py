@@ -11,6 +11,7 @@ and replaces the published table, so a replayed batch is harmless.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from apura.functions.labels import PRESIDENT, normalized_status
 from apura.operators.tally import asc_last, share_and_rank, winner_flag
 from apura.plans.election import MUNICIPAL_CONTEST, NATIONAL_COLUMNS, OPTION, fact_base, staged_votes
 from apura.sources.ingest import load_rows
-from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, replace_table, shared_scratch
+from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, read_stored, replace_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def live_national_totals(raw_stream: DataFrame, result_table: str, checkpoint: s
         replace_table(national_from_state(batch), result_table)
 
     _run(national_totals_state(raw_stream), publish, checkpoint)
-    return raw_stream.sparkSession.table(result_table)
+    return read_stored(raw_stream.sparkSession, result_table)
 
 
 def municipal_totals_state(raw_stream: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def live_municipality_leaders(raw_stream: DataFrame, result_table: str, checkpoi
         replace_table(leaders_from_state(batch), result_table)
 
     _run(municipal_totals_state(raw_stream), publish, checkpoint)
-    return raw_stream.sparkSession.table(result_table)
+    return read_stored(raw_stream.sparkSession, result_table)
 
 
 def hourly_failures_state(log_stream: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def live_hourly_task_failures(log_stream: DataFrame, result_table: str, checkpoi
         replace_table(out, result_table)
 
     _run(hourly_failures_state(log_stream), publish, checkpoint)
-    return log_stream.sparkSession.table(result_table)
+    return read_stored(log_stream.sparkSession, result_table)
 
 
 def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str, quarantine_dir: str) -> DataFrame:
@@ -158,30 +159,33 @@ def stream_raw_load(listing_stream: DataFrame, table_dir: str, checkpoint: str,
     return spark.read.parquet(table_dir).select(*RAW_COLUMNS)
 
 
-# Jobs over an input folder; state and results live under the checkpoint directory and warehouse.
+# Jobs over an input folder. What a stream has read and counted is kept under the warehouse, for each folder apart,
+# so the next session goes on after the last batch.
 
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
+def kept_stream(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
+    """The folder for the state of stream ``name`` over input folder ``base``, and the name of its result table."""
+    key = f"{name}_{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/streams/{key}", f"marts.{key}"
+
+
 def live_national_totals_at(spark: SparkSession, base: str) -> DataFrame:
-    stream = table_stream(spark, base, "raw_votes", RAW_SCHEMA)
-    return live_national_totals(stream, "marts.live_national_totals", shared_scratch(spark, "live-national"))
+    folder, table = kept_stream(spark, "live_national_totals", base)
+    return live_national_totals(table_stream(spark, base, "raw_votes", RAW_SCHEMA), table, f"{folder}/checkpoint")
 
 
 def live_municipality_leaders_at(spark: SparkSession, base: str) -> DataFrame:
-    stream = table_stream(spark, base, "raw_votes", RAW_SCHEMA)
-    return live_municipality_leaders(
-        stream, "marts.live_municipality_leaders", shared_scratch(spark, "live-leaders")
-    )
+    folder, table = kept_stream(spark, "live_municipality_leaders", base)
+    return live_municipality_leaders(table_stream(spark, base, "raw_votes", RAW_SCHEMA), table, f"{folder}/checkpoint")
 
 
 def hourly_task_failures_at(spark: SparkSession, base: str) -> DataFrame:
-    stream = table_stream(spark, base, "execution_log", RUN_LOG_SCHEMA)
-    return live_hourly_task_failures(stream, "marts.hourly_task_failures", shared_scratch(spark, "live-failures"))
+    folder, table = kept_stream(spark, "hourly_task_failures", base)
+    return live_hourly_task_failures(table_stream(spark, base, "execution_log", RUN_LOG_SCHEMA), table, f"{folder}/checkpoint")
 
 
 def raw_load_stream_at(spark: SparkSession, base: str) -> DataFrame:
-    stream = table_stream(spark, base, "landed_files", LISTING_SCHEMA)
-    scratch = shared_scratch(spark, "raw-stream")
-    return stream_raw_load(stream, f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/quarantine")
-
+    folder, _ = kept_stream(spark, "raw_load_stream", base)
+    return stream_raw_load(table_stream(spark, base, "landed_files", LISTING_SCHEMA), f"{folder}/table", f"{folder}/checkpoint", f"{folder}/quarantine")

@@ -70,3 +70,25 @@ def test_wide_and_quoted_lines(spark):
     got = ingest.csv_records(listing(spark, f"{HEADER}\n{wide}\n{odd}\n;;;\n".encode())).orderBy("line").collect()
     assert got[0].too_many_fields and not got[1].too_many_fields
     assert (got[1].sg_uf, got[1].nm_municipio, got[1].qt_votos) == ("S;P", 'A "B"; C', "3")
+
+
+def test_load_id_adds_its_rows_once(spark, monkeypatch):
+    """A load that stops halfway and is tried again under its id is in the table once; a new id adds its rows again."""
+    table, files = "staging.test_ledger", listing(spark, f"{HEADER}\n1;SP;A;5\n1;SP;B;7\n".encode())
+    assert ingest.append_load(files, "week-1", table).count() == 2
+    assert ingest.append_load(files, "week-1", table).count() == 2
+
+    def stops_halfway(df, name):
+        if name == table:
+            tables.append_table(df.limit(1), name)
+            raise OSError("storage is gone")
+        return tables.append_table(df, name)
+
+    monkeypatch.setattr(ingest, "append_table", stops_halfway)
+    with pytest.raises(OSError):
+        ingest.append_load(files, "week-2", table)
+    monkeypatch.undo()
+    assert tables.stored_table(spark, table).count() == 3
+    loaded = ingest.append_load(files, "week-2", table)
+    assert loaded.count() == 4 and loaded.select("created_at").distinct().count() == 2
+    assert ingest.append_load(files, "week-3", table).count() == 6

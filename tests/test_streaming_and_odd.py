@@ -1,11 +1,12 @@
 """Streaming results equal batch results; invariants hold on the odd tables (nulls, repeats)."""
 
 import os
+import shutil
 import tempfile
 
 from apura.plans import contests as C
 from apura.plans import election as E
-from apura.sources.tables import RAW_SCHEMA
+from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from apura.streaming import live
 from conftest import data_dir, spark_rows
 
@@ -38,3 +39,22 @@ def test_invariants_on_odd_tables(spark):
     fact = E.vote_fact_at(spark, base)
     staged = E.staged_votes_at(spark, base)
     assert fact.count() == staged.count()
+
+
+def test_streams_go_on_in_the_next_session(spark, tmp_path):
+    """What a stream counted outlives the session that counted it, and later files are added to it."""
+    votes = spark.read.parquet(f"{data_dir('sf0.001')}/raw_votes.parquet").select(*RAW_COLUMNS)
+    first, second = votes.where("nu_zona % 2 = 0"), votes.where("nu_zona % 2 <> 0 or nu_zona is null")
+
+    def arrives(rows, name):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/written/{name}")
+        (part,) = (tmp_path / "written" / name).glob("*.parquet")
+        shutil.copy(part, tmp_path / f"{name}.parquet")
+
+    arrives(first, "raw_votes_1")
+    total = lambda: live.live_national_totals_at(spark, str(tmp_path)).selectExpr("sum(total_votos)").first()[0]
+    assert total() == total() == E.national_results(E.fact_base(E.staged_votes(first))).selectExpr("sum(total_votos)").first()[0]
+    arrives(second, "raw_votes_2")
+    # A new session's catalog knows no tables.
+    spark.sql(f"DROP TABLE {live.kept_stream(spark, 'live_national_totals', str(tmp_path))[1]}")
+    assert total() == E.national_results(E.fact_base(E.staged_votes(votes))).selectExpr("sum(total_votos)").first()[0]
