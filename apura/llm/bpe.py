@@ -48,7 +48,7 @@ SEPARATORS = regex.compile("[\x1c-\x1f]")
 HIDDEN = {0x1C + i: 0xFDD0 + i for i in range(4)}
 SHOWN = {hidden: sign for sign, hidden in HIDDEN.items()}
 # Runs of letters and signs whose ids a task remembers, and a power of two of tested pairs.
-KNOWN_RUNS = 250_000
+KNOWN_RUNS = 150_000
 KNOWN_PAIRS = 18
 BATCH_BYTES = 4 << 20
 NEVER = 1 << 30
