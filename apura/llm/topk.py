@@ -16,6 +16,7 @@ ids that hold them, so a vector that a third of all rows share costs no more.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,17 +33,21 @@ SCALE = 256
 QUERY_EVERY = 50
 BLOCK = 16_384
 QUERY_BLOCK = 1024
-LARGEST = 1 << 24
+# The rounding error of a partial score in floating point, as a share of the vectors' lengths.
+ROUNDING = 1e-12
 
 
 def quantised(vectors: DataFrame) -> DataFrame:
     """vec_id and v, each component times 256 and rounded down.
 
-    Components beyond 2**24 after that are held at 2**24, so that every score of
-    up to 2**15 components is exact.
+    Components are only held at a bound where a score could otherwise exceed 64
+    bits: for vectors of 64 components that is a million.
     """
-    whole = F.transform("embedding", lambda x: F.greatest(F.least(F.floor(x.cast("double") * SCALE), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int"))
-    return vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
+    known = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    width = known.agg(F.max(F.size("embedding"))).first()[0] or 1
+    largest = min((1 << 31) - 1, math.isqrt(((1 << 63) - 1) // width))
+    whole = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * SCALE, F.lit(float(largest))), F.lit(float(-largest)))).cast("int"))
+    return known.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
 
 
 def packed(rows: DataFrame, size: int, width: int) -> DataFrame:
@@ -70,6 +75,8 @@ def rated(queries: DataFrame, lists: DataFrame, cutoffs: bool) -> DataFrame:
             query, entry = np.frombuffer(row["q_entries"], "<i8"), np.frombuffer(row["entries"], "<i8")
             share = np.frombuffer(row["q_cuts"], "<f8")[:, None] / LISTS
             wanted, there = (np.frombuffer(row[c], "<i4").reshape(n, -1).astype(float) for c, n in (("q_part", len(query)), ("part", len(entry))))
+            # Beyond 2**53 partial scores are rounded, so slightly less than the share is enough.
+            share = share - ROUNDING * np.linalg.norm(wanted, axis=1)[:, None] * np.linalg.norm(there, axis=1).max(initial=0)
             for a in range(0, len(query), 64):
                 scores = wanted[a : a + 64] @ there.T
                 if cutoffs:

@@ -52,6 +52,19 @@ def test_search_with_one_longer_vector_equals_all_pairs(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_search_of_large_components_is_exact(spark):
+    """Scores beyond 2**53, which floating point can't hold, with neighbours that differ in the last digits."""
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(100_000 + x) for x in rng.integers(0, 3, 24)] + [float(rng.integers(-500_000, 500_000))]) for i in range(300)]
+    got = topk.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = [[int(x * 256) for x in v] for _, v in rows]
+    want = []
+    for q in range(0, 300, 50):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in enumerate(whole) if i != q)[:5]
+        want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want and max(r.score for r in got) > 1 << 53
+
+
 def test_groups_equal_all_pairs(spark):
     rows = made_up(400, 120)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
