@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apura.functions.labels import normalized_status
@@ -238,3 +238,41 @@ def run_retries_at(spark, base: str) -> DataFrame:
 def error_signatures_at(spark, base: str) -> DataFrame:
     return error_signatures(read_run_log(spark, base))
 
+
+
+def task_concurrency(log: DataFrame) -> DataFrame:
+    """Per hour in which a task starts: starts, tasks running already, and the most that ran at once, with the first such moment.
+
+    Starts and ends are counted per moment, minute and hour. Hours are summed up in
+    order, then minutes within their hour and moments within their minute, so no task
+    orders more than one row an hour, or what one minute holds.
+    """
+    timed = log.where("end_time > start_time").select("start_time", "end_time")
+    starts = timed.select(F.col("start_time").alias("time"), F.lit(1).alias("started"), F.lit(0).alias("ended"))
+    ends = timed.select(F.col("end_time").alias("time"), F.lit(0).alias("started"), F.lit(1).alias("ended"))
+    # The beginning of each hour with a start is a moment of its own.
+    openings = starts.select(F.date_trunc("hour", "time").cast("timestamp_ntz").alias("time")).distinct().selectExpr("time", "0 started", "0 ended")
+    moments = starts.union(ends).union(openings).groupBy("time").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
+    unit = lambda name: F.date_trunc(name, "time").cast("timestamp_ntz").alias(name)
+    moments = cut_lineage(moments.select("*", unit("hour"), unit("minute")), "moments")
+    net, before = F.sum(F.col("started") - F.col("ended")), lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda w: F.coalesce(F.sum("net").over(before(w)), F.lit(0))
+    hours = moments.groupBy("hour").agg(net.alias("net")).select("hour", earlier(Window.orderBy("hour")).alias("in_hour"))
+    minutes = moments.groupBy("hour", "minute").agg(net.alias("net")).select("hour", "minute", earlier(Window.partitionBy("hour").orderBy("minute")).alias("in_minute"))
+    running = net.over(Window.partitionBy("minute").orderBy("time")) + F.col("in_hour") + F.col("in_minute")
+    counted = moments.join(minutes, ["hour", "minute"]).join(hours, "hour").withColumn("running", running)
+    opening = F.col("time") == F.col("hour")
+    return (
+        counted.groupBy("hour")
+        .agg(
+            F.sum("started").alias("started"),
+            F.max(F.when(opening, F.col("running") - F.col("started"))).alias("already_running"),
+            F.max("running").alias("peak"),
+            F.min_by("time", F.struct(-F.col("running"), F.col("time"))).alias("peak_time"),
+        )
+        .where("started > 0")
+    )
+
+
+def task_concurrency_at(spark, base: str) -> DataFrame:
+    return task_concurrency(read_run_log(spark, base))
