@@ -24,11 +24,11 @@ from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, read_s
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>.parquet`` (or ``<name>/*``) of a folder as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    """Stream the Parquet files of table ``name`` as they appear: files ``<folder>/<name>*``, or files of any name in such folders."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*")
 
 
 def _run(agg: DataFrame, publish, checkpoint: str, mode: str = "complete") -> None:

@@ -6,7 +6,8 @@ import tempfile
 
 from apura.plans import contests as C
 from apura.plans import election as E
-from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA
+from apura.plans import runs
+from apura.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA
 from apura.streaming import live
 from conftest import data_dir, spark_rows
 
@@ -58,3 +59,15 @@ def test_streams_go_on_in_the_next_session(spark, tmp_path):
     # A new session's catalog knows no tables.
     spark.sql(f"DROP TABLE {live.kept_stream(spark, 'live_national_totals', str(tmp_path))[1]}")
     assert total() == E.national_results(E.fact_base(E.staged_votes(votes))).selectExpr("sum(total_votos)").first()[0]
+
+
+def stored_in_parts(spark, folder, name, columns):
+    """A copy of an input table as a folder of part files."""
+    spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").select(*columns).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_hourly_failures_of_a_log_stored_in_parts(spark, tmp_path):
+    base = stored_in_parts(spark, tmp_path, "execution_log", RUN_LOG_SCHEMA.fieldNames())
+    counted = live.hourly_task_failures_at(spark, base).selectExpr("sum(failures)").first()[0]
+    assert counted == runs.daily_runs_at(spark, base).selectExpr("sum(failures)").first()[0] > 0
