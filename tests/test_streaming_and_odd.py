@@ -71,3 +71,9 @@ def test_hourly_failures_of_a_log_stored_in_parts(spark, tmp_path):
     base = stored_in_parts(spark, tmp_path, "execution_log", RUN_LOG_SCHEMA.fieldNames())
     counted = live.hourly_task_failures_at(spark, base).selectExpr("sum(failures)").first()[0]
     assert counted == runs.daily_runs_at(spark, base).selectExpr("sum(failures)").first()[0] > 0
+
+
+def test_live_leaders_of_votes_stored_in_parts(spark, tmp_path):
+    base = stored_in_parts(spark, tmp_path, "raw_votes", RAW_COLUMNS)
+    leaders = E.municipality_results_at(spark, base).where("ranking_no_municipio = 1").select(*live.LEADER_COLUMNS)
+    assert spark_rows(live.live_municipality_leaders_at(spark, base)) == spark_rows(leaders) != []
