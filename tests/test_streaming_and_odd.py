@@ -77,3 +77,9 @@ def test_live_leaders_of_votes_stored_in_parts(spark, tmp_path):
     base = stored_in_parts(spark, tmp_path, "raw_votes", RAW_COLUMNS)
     leaders = E.municipality_results_at(spark, base).where("ranking_no_municipio = 1").select(*live.LEADER_COLUMNS)
     assert spark_rows(live.live_municipality_leaders_at(spark, base)) == spark_rows(leaders) != []
+
+
+def test_live_national_totals_of_votes_stored_in_parts(spark, tmp_path):
+    base = stored_in_parts(spark, tmp_path, "raw_votes", RAW_COLUMNS)
+    got = live.live_national_totals_at(spark, base)
+    assert spark_rows(got, skip=("updated_at",)) == spark_rows(E.national_results_at(spark, base), skip=("updated_at",)) != []
