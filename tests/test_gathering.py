@@ -21,3 +21,7 @@ def test_groups_stay_together_in_small_partitions(spark, monkeypatch):
 
 def test_municipal_results(spark):
     assert dealt_out_first(election.municipality_results_at(spark, data_dir("sf0.001")))
+
+
+def test_results_with_deputies(spark):
+    assert dealt_out_first(election.deputy_results_at(spark, data_dir("sf0.001")))
