@@ -1,9 +1,8 @@
 """Audits of the raw vote table: what a load delivered, what staging drops,
 repeated rows and loads, and names that split results.
 
-Repeated rows are found by grouping on every column. Spark combines equal
-rows on the map side before the shuffle, so even one row copied millions of
-times reaches a reducer as one partial count.
+Repeated rows are found by grouping on every column. Most rows are a group of
+their own, so they are dealt out by their content first and shuffled once.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apura.functions.labels import DEFAULT_OFFICES, trim_spaces
+from apura.operators.gathering import gathered
 from apura.plans.election import staged_votes_at
 from apura.sources.tables import RAW_COLUMNS, read_raw_votes
 
@@ -75,7 +75,8 @@ def staging_rejects(raw: DataFrame, offices: Sequence[int] = DEFAULT_OFFICES) ->
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur at least twice, with their number of copies."""
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        gathered(raw, RAW_COLUMNS)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -1,7 +1,7 @@
 """Rows are dealt out by their group, in tasks of bounded size, before anything is summed up."""
 
 from apura.operators import gathering
-from apura.plans import contests, election
+from apura.plans import audit, contests, election
 from conftest import data_dir
 
 
@@ -29,3 +29,7 @@ def test_results_with_deputies(spark):
 
 def test_zone_results(spark):
     assert dealt_out_first(contests.zone_results_at(spark, data_dir("sf0.001")))
+
+
+def test_exact_duplicates(spark):
+    assert dealt_out_first(audit.exact_duplicate_rows_at(spark, data_dir("sf0.001")))
