@@ -86,10 +86,13 @@ def repeated_loads(raw: DataFrame) -> DataFrame:
     """Row contents loaded at two or more different load times."""
     content = [c for c in RAW_COLUMNS if c != "created_at"]
     return (
-        raw.groupBy(*content)
+        gathered(raw, content)
+        .groupBy(*content, "created_at")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(*content)
         .agg(
-            F.count_distinct("created_at").alias("loads"),
-            F.count(F.lit(1)).alias("copies"),
+            F.count("created_at").alias("loads"),
+            F.sum("rows").alias("copies"),
             F.min("created_at").alias("first_load"),
             F.max("created_at").alias("last_load"),
         )

@@ -33,3 +33,8 @@ def test_zone_results(spark):
 
 def test_exact_duplicates(spark):
     assert dealt_out_first(audit.exact_duplicate_rows_at(spark, data_dir("sf0.001")))
+
+
+def test_repeated_loads_are_found_with_one_shuffle(spark):
+    found = audit.repeated_loads_at(spark, data_dir("sf0.001"))
+    assert dealt_out_first(found) and found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
