@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apura.functions.labels import GOVERNOR, PRESIDENT
+from apura.operators.gathering import gathered
 from apura.operators.tally import asc_last, share_and_rank
 from apura.plans.election import OPTION, staged_votes, staged_votes_at
 from apura.sources.tables import MARTS_DB, cut_lineage, read_raw_votes, replace_table
@@ -50,7 +51,7 @@ def results_by_level(staged: DataFrame) -> DataFrame:
 
 def seen_numbers(staged: DataFrame) -> DataFrame:
     """The zones and sections of each municipal option as bitmaps: one row for each range of numbers."""
-    each = staged.select(*REACH_KEYS, F.explode(F.create_map(F.lit("zone"), "zona", F.lit("section"), "secao")).alias("kind", "number")).where("number is not null")
+    each = gathered(staged, REACH_KEYS).select(*REACH_KEYS, F.explode(F.create_map(F.lit("zone"), "zona", F.lit("section"), "secao")).alias("kind", "number")).where("number is not null")
     return each.groupBy(*REACH_KEYS, "kind", F.bitmap_bucket_number("number").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("seen"))
 
 

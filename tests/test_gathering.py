@@ -1,7 +1,7 @@
 """Rows are dealt out by their group, in tasks of bounded size, before anything is summed up."""
 
 from apura.operators import gathering
-from apura.plans import audit, contests, election
+from apura.plans import audit, contests, election, levels
 from conftest import data_dir
 
 
@@ -38,3 +38,7 @@ def test_exact_duplicates(spark):
 def test_repeated_loads_are_found_with_one_shuffle(spark):
     found = audit.repeated_loads_at(spark, data_dir("sf0.001"))
     assert dealt_out_first(found) and found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_bitmaps_of_numbers_seen(spark):
+    assert dealt_out_first(levels.seen_numbers(election.staged_votes_at(spark, data_dir("sf0.001"))))
