@@ -10,7 +10,7 @@ bitmaps for each option, and the bitmaps of a new load are merged into them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apura.functions.labels import GOVERNOR, PRESIDENT
@@ -32,21 +32,34 @@ def results_by_level(staged: DataFrame) -> DataFrame:
     lower levels all. Columns of places below a row's level are NULL.
     """
     keys = ["turno", "nome_cargo", *OPTION]
-    sections = staged.groupBy(*keys, *PLACES).agg(F.sum("quantidade_votos").alias("votes"))
-    section = F.when(F.col("secao").isNotNull(), F.struct(F.col("codigo_municipio").alias("m"), F.col("zona").alias("z"), F.col("secao").alias("s")))
-    sets = [[*map(F.col, keys + PLACES[:depth])] for depth in range(len(LEVELS))]
-    summed = sections.withColumn("_section", section).groupingSets(sets, *map(F.col, keys + PLACES)).agg(
+    gathered_votes = gathered(staged, ["turno", "nome_cargo", "codigo_municipio", "zona"])
+    sections = gathered_votes.groupBy(*keys, *PLACES).agg(F.sum("quantidade_votos").cast("long").alias("votes"))
+    ranked_sections = share_and_rank(sections, ["turno", *PLACES, "nome_cargo"], "votes", "share", "rank", asc_last(*OPTION))
+    counted = F.col("secao").isNotNull()
+    # A condition on the rank, unlike one on the section, stays behind the shuffle, so that all levels share it.
+    lowest = ranked_sections.withColumn("rank", F.when(counted, F.col("rank"))).where("rank is not null")
+    lowest = lowest.withColumns({"level": F.lit("section"), "sections": F.lit(1).cast("long")})
+    # The country counts a section once, even if it is listed under several states.
+    listed = Window.partitionBy(*keys, "codigo_municipio", "zona", "secao").orderBy("uf")
+    zones = sections.withColumn("_first", F.row_number().over(listed) == 1).groupBy(*keys, *PLACES[:-1]).agg(
+        F.sum("votes").alias("votes"), F.count("secao").alias("sections"), F.count_if(counted & F.col("_first")).alias("_once")
+    )
+    sets = [[*map(F.col, keys + PLACES[:depth])] for depth in range(len(PLACES))]
+    summed = zones.groupingSets(sets, *map(F.col, keys + PLACES[:-1])).agg(
         # One bit for each place that is summed over.
         F.grouping_id().alias("_over"),
-        F.sum("votes").cast("long").alias("votes"),
-        F.count_distinct("_section").alias("sections"),
+        F.sum("votes").alias("votes"),
+        F.sum("sections").alias("sections"),
+        F.sum("_once").alias("_once"),
     )
-    level = F.element_at(F.array(*map(F.lit, LEVELS)), F.lit(len(LEVELS)) - F.bit_count("_over"))
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), F.lit(len(PLACES)) - F.bit_count("_over"))
     office = F.col("nome_cargo")
     shown = (F.col("level") == "country") & (office == PRESIDENT) | (F.col("level") == "state") & office.isin(PRESIDENT, GOVERNOR)
-    shown = shown | F.col("level").isin("municipality", "zone") | (F.col("level") == "section") & F.col("secao").isNotNull()
-    ranked = share_and_rank(summed.withColumn("level", level).where(shown), ["turno", "level", *PLACES, "nome_cargo"], "votes", "share", "rank", asc_last(*OPTION))
-    return ranked.select("turno", "level", *PLACES, "nome_cargo", *OPTION, "votes", "sections", "share", "rank")
+    shown = shown | F.col("level").isin("municipality", "zone")
+    summed = summed.withColumns({"level": level, "secao": F.lit(None).cast("int"), "sections": F.when(level == "country", F.col("_once")).otherwise(F.col("sections"))})
+    ranked = share_and_rank(summed.where(shown), ["turno", "level", *PLACES, "nome_cargo"], "votes", "share", "rank", asc_last(*OPTION))
+    columns = ["turno", "level", *PLACES, "nome_cargo", *OPTION, "votes", "sections", "share", "rank"]
+    return ranked.select(*columns).unionByName(lowest.select(*columns))
 
 
 def seen_numbers(staged: DataFrame) -> DataFrame:

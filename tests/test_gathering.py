@@ -42,3 +42,7 @@ def test_repeated_loads_are_found_with_one_shuffle(spark):
 
 def test_bitmaps_of_numbers_seen(spark):
     assert dealt_out_first(levels.seen_numbers(election.staged_votes_at(spark, data_dir("sf0.001"))))
+
+
+def test_results_of_all_levels(spark):
+    assert dealt_out_first(levels.results_drilldown_at(spark, data_dir("sf0.001")))
