@@ -1,7 +1,8 @@
 """Rows are dealt out by their group, in tasks of bounded size, before anything is summed up."""
 
 from apura.operators import gathering
-from apura.plans import audit, contests, election, levels
+from apura.plans import audit, contests, election, levels, reconcile
+from apura.sources.tables import read_raw_votes
 from conftest import data_dir
 
 
@@ -46,3 +47,8 @@ def test_bitmaps_of_numbers_seen(spark):
 
 def test_results_of_all_levels(spark):
     assert dealt_out_first(levels.results_drilldown_at(spark, data_dir("sf0.001")))
+
+
+def test_comparing_rows(spark):
+    raw = read_raw_votes(spark, data_dir("sf0.001"))
+    assert dealt_out_first(reconcile.compare_rows(raw, raw))
