@@ -52,3 +52,8 @@ def test_results_of_all_levels(spark):
 def test_comparing_rows(spark):
     raw = read_raw_votes(spark, data_dir("sf0.001"))
     assert dealt_out_first(reconcile.compare_rows(raw, raw))
+
+
+def test_reruns_are_told_apart_without_joining_the_rows_again(spark):
+    for rows in reconcile.split_reruns(read_raw_votes(spark, data_dir("sf0.001"))):
+        assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
