@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from apura.sources.tables import cut_lineage
 
+# So few links are followed to their ends by one task, as further rounds would cost more than they share out.
+FEW = 10_000
+
 
 def local_stars(links: DataFrame) -> DataFrame:
     """The same components with fewer links: inside each partition every node is linked to the smallest it reaches there."""
@@ -46,19 +49,25 @@ def components(links: DataFrame) -> DataFrame:
     itself, that comes first in an order drawn for the round, and links between nodes
     that meet disappear. So nodes and links shrink by a steady share, however long the
     chains, and later rounds only see what is still apart. A node's neighbours are
-    never gathered; only the first is, which is found before rows are shuffled.
+    never gathered; only the first is, which is found before rows are shuffled. The last
+    ``FEW`` links need no more rounds.
     """
     links = cut_lineage(local_stars(links.select("a", "b").where("a <> b")), "links")
     moves: list[DataFrame] = []
-    while not links.isEmpty():
+    while (left := links.limit(FEW + 1).count()):
+        if left <= FEW:
+            stars = local_stars(links.coalesce(1))
+            ends = stars.unionByName(stars.select(F.col("b").alias("a"), "b").distinct())
+            moves.append(cut_lineage(ends.select(F.col("a").alias("node"), F.col("b").alias("to")), "moves"))
+            break
         place = lambda node, turn=len(moves): F.struct(F.xxhash64(F.lit(turn), node), F.col(node).alias("at"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(place("b")).alias("b"))
         moved = cut_lineage(first.select(F.col("a").alias("node"), F.least(place("a"), "b")["at"].alias("to")), "moves")
         moves.append(moved)
         to = lambda side: moved.select(F.col("node").alias(side), F.col("to").alias(f"to_{side}"))
-        left = links.join(to("a"), "a").join(to("b"), "b").where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-        links = cut_lineage(local_stars(left), "links")
+        apart = links.join(to("a"), "a").join(to("b"), "b").where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        links = cut_lineage(local_stars(apart), "links")
     if not moves:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     ends = moves.pop()

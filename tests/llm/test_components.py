@@ -34,3 +34,8 @@ def test_components(spark):
 
 def test_no_links(spark):
     assert components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
+
+
+def test_components_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr("apura.llm.components.FEW", 20)
+    test_components(spark)
