@@ -20,6 +20,13 @@ def test_groups_stay_together_in_small_partitions(spark, monkeypatch):
     assert sum(len(set(part)) for part in parts) == 1000
 
 
+def test_many_rows_are_dealt_out_without_collecting_them(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 10)
+    rows = gathering.gathered(spark.range(5000).selectExpr("id % 1000 AS k"), ["k"])
+    assert rows.rdd.getNumPartitions() == 200
+    assert rows.groupBy("k").count().where("count = 5").count() == 1000
+
+
 def test_municipal_results(spark):
     assert dealt_out_first(election.municipality_results_at(spark, data_dir("sf0.001")))
 
