@@ -3,7 +3,9 @@
 Only contests that the new load touches are recomputed, from all of their
 rows, old and new; their stored rows are replaced and every other contest
 stays as stored. The touched-contest list has one row per contest, and the
-replacement is a semi join plus an anti join on the contest key.
+replacement is a semi join plus an anti join on the contest key. The list is
+stored first: Spark then knows how small it is and sends it to the votes, which
+need not be shuffled, nor a large contest gathered in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def _contest_match(left: str, right: str):
 
 def refresh_municipal_results(stored: DataFrame, staged_all: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored results with every contest touched by ``new_rows`` recomputed from ``staged_all``."""
-    touched = new_rows.select(*MUNICIPAL_CONTEST).distinct().alias("t")
+    touched = cut_lineage(new_rows.select(*MUNICIPAL_CONTEST).distinct(), "touched").alias("t")
     rows_of_touched = staged_all.alias("s").join(touched, _contest_match("s", "t"), "left_semi")
     recomputed = municipality_results(fact_base(rows_of_touched))
     kept = stored.alias("s").join(touched, _contest_match("s", "t"), "left_anti")

@@ -7,7 +7,7 @@ import datetime as dt
 
 from apura.plans import election as E
 from apura.plans import runs as R
-from apura.plans.incremental import incremental_results
+from apura.plans.incremental import incremental_results, refresh_municipal_results
 from apura.sources.tables import RUN_LOG_SCHEMA, read_raw_votes
 from conftest import data_dir, spark_rows
 
@@ -21,6 +21,19 @@ def test_incremental_equals_full(spark):
     assert spark_rows(refreshed, skip=("updated_at",)) == spark_rows(full, skip=("updated_at",))
 
 
+def test_votes_are_not_shuffled_to_find_touched_contests(spark):
+    staged = E.staged_votes(read_raw_votes(spark, data_dir("sf0.01")))
+    stored = E.municipality_results(E.fact_base(staged))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        refreshed = refresh_municipal_results(stored, staged, staged.where("codigo_municipio = 7190"))
+        plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def _log(spark):
     t = dt.datetime(2022, 10, 1, 8, 0, 0)
     rows = [
