@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apura.functions.exact import percent_of
 from apura.functions.labels import BLANK, GOVERNOR, NOMINAL, PRESIDENT, SENATOR, SPOILED
-from apura.operators.gathering import distinct_values, gathered
+from apura.operators.gathering import distinct_values, gathered, partitions_for
 from apura.operators.tally import asc_last, share_and_rank, winner_flag
 from apura.plans.election import (
     MUNICIPAL_CONTEST,
@@ -193,11 +193,12 @@ def round_swing(fact: DataFrame) -> DataFrame:
 def zone_results(fact: DataFrame) -> DataFrame:
     """Results per electoral zone contest: votes, sections, share, rank and winner of each option."""
     contest = ["turno", "codigo_municipio", "zona", "nome_cargo"]
-    grouped = gathered(fact, [*contest, *OPTION]).groupBy(*contest, *OPTION).agg(
+    partitions = partitions_for(fact)
+    grouped = gathered(fact, [*contest, *OPTION], partitions).groupBy(*contest, *OPTION).agg(
         F.sum("quantidade_votos").cast("long").alias("total_votes"),
         distinct_values("secao").alias("sections"),
     )
-    ranked = share_and_rank(grouped, contest, "total_votes", "share", "rank", asc_last(*OPTION))
+    ranked = share_and_rank(gathered(grouped, contest, partitions), contest, "total_votes", "share", "rank", asc_last(*OPTION))
     return ranked.select(
         *contest, *OPTION, "total_votes", "sections", "share", "rank", winner_flag("rank", "tipo_voto").alias("is_winner")
     )

@@ -31,6 +31,13 @@ def test_municipal_results(spark):
     assert dealt_out_first(election.municipality_results_at(spark, data_dir("sf0.001")))
 
 
+def test_contests_are_ranked_in_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 500)
+    fact = election.result_input_at(spark, data_dir("sf0.001"))
+    results = election.municipality_results(fact)
+    assert results._jdf.queryExecution().executedPlan().toString().count(f", {gathering.partitions_for(fact)}), REPARTITION_BY_NUM") == 2
+
+
 def test_results_with_deputies(spark):
     assert dealt_out_first(election.deputy_results_at(spark, data_dir("sf0.001")))
 
