@@ -10,8 +10,9 @@ same numbers without a per-group task:
 2. count the rows of each partition. The running sum of these counts turns a
    row's number into its position among all rows. That table has one row per
    partition, so it is bounded by configuration and safe to broadcast;
-3. find each group's first row by a grouped minimum. A row's rank is its
-   distance from there.
+3. find each group's first row by a grouped minimum, and store these. A row's rank is
+   its distance from there. As Spark knows how small the stored groups are, it sends
+   them to the rows, which stay where they are unless there are very many groups.
 
 The numbered rows are stored before steps 2 and 3 read them, so the rows are
 shuffled and sorted once. Exactly equal rows may swap numbers between runs; the
@@ -67,7 +68,7 @@ def rank_rows(
         with_offset = rows.withColumn("_rank_partition", F.shiftright(id_col, _POSITION_BITS)).join(offsets, "_rank_partition")
         return with_offset.withColumn(id_col, position).drop("_rank_partition", "_before")
 
-    groups = placed(numbered.groupBy(*group_cols).agg(F.min(_ID).alias(_FIRST), *aggregates), _FIRST)
+    groups = cut_lineage(placed(numbered.groupBy(*group_cols).agg(F.min(_ID).alias(_FIRST), *aggregates), _FIRST), "groups")
     joined = join_null_safe(placed(numbered, _ID), groups, group_cols)
     return joined.withColumn(rank_col, F.col(_ID) - F.col(_FIRST) + 1).drop(_ID, _FIRST)
 

@@ -35,3 +35,14 @@ def test_rank_rows_keeps_every_row(spark):
     per_group = ranked.groupBy("g").agg(F.min("r").alias("lo"), F.max("r").alias("hi"), F.count_distinct("r").alias("n"))
     for r in per_group.collect():
         assert (r.lo, r.hi, r.n) == (1, 500, 500)
+
+
+def test_rows_are_not_shuffled_again_to_meet_their_group(spark):
+    df = spark.range(50_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        plan = rank_rows(df, ["g"], [F.desc("v")], "r")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
